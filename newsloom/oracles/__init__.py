@@ -1,0 +1,15 @@
+"""DuckDB SQL stating what some jobs return, used by the tests.
+
+Each ``.sql`` file in this folder is named after the job it checks and runs
+over the tables registered as views under their names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+ORACLE_SQL: dict[str, str] = {
+    p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))
+}
