@@ -76,10 +76,10 @@ def index_store(spark: SparkSession, store_path: str, work: str, max_distance: i
     state.write_batch(_banded(prints, max_distance), f"{work}/bands", _STORE_BATCH)
 
 
-def run_near_duplicate_stream(spark: SparkSession, store_path: str, arrivals_path: str,
+def run_near_duplicate_stream(spark: SparkSession, store_path: str, feed_folder: str,
                               work: str, max_distance: int = 3,
                               feed_pattern: str | None = None,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Index the store, run the stream over everything available, return the matches."""
     existing = state.read_state(spark, f"{work}/bands", BANDS)
     if existing.where(F.col("batch") == _STORE_BATCH).limit(1).count() == 0:
