@@ -1,8 +1,9 @@
 """64-bit token hashing, bit distances and bit bands of fingerprints.
 
 Spark runs with ANSI arithmetic, where a 64-bit multiply that wraps raises
-an error. The token hash therefore keeps its state as an exact
-``decimal(38,0)`` and reduces it modulo 2^64 after every step.
+an error. The token hash therefore keeps its 64-bit state as two 32-bit
+halves in ``bigint`` columns: every product and carry stays below 2^53, so
+the fold is exact and never overflows.
 """
 
 from __future__ import annotations
@@ -10,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STATE = "decimal(38,0)"
-_TWO_64 = 18446744073709551616
-_TWO_63 = 9223372036854775808
 # Multiplier of the token hash (the same as Java's string hash family uses).
 HASH_MULTIPLIER = 1000003
+_MASK32 = 0xFFFFFFFF
 
 
 def utf16_units(text: Column) -> Column:
@@ -26,12 +25,6 @@ def utf16_units(text: Column) -> Column:
         lambda i: F.conv(F.substr(hexs, i * 4 + 1, F.lit(4)), 16, 10).cast("int"))
 
 
-def _xor_low(x: Column, value: Column, bits: int) -> Column:
-    # x XOR value for 0 <= value < 2^bits, on an exact decimal.
-    low = F.pmod(x, F.lit(1 << bits).cast(_STATE)).cast("bigint")
-    return (x - low.cast(_STATE) + low.bitwiseXOR(value.cast("bigint")).cast(_STATE)).cast(_STATE)
-
-
 def token_hash(token: Column) -> Column:
     """The SimHash token hash as a signed 64-bit pattern.
 
@@ -39,18 +32,22 @@ def token_hash(token: Column) -> Column:
     1000003) XOR u) mod 2^64; finally x XOR n. Null and empty give 0.
     """
     units = utf16_units(token)
-    modulus = F.lit(str(_TWO_64)).cast(_STATE)
-    zero = (F.element_at(units, 1).cast(_STATE) * F.lit(128)).cast(_STATE)
+    mask = F.lit(_MASK32).cast("bigint")
+    first = F.element_at(units, 1).cast("bigint") * F.lit(128)
+    start = F.struct(F.shiftright(first, 32).alias("hi"), first.bitwiseAND(mask).alias("lo"))
+
+    def step(state, unit):
+        low_product = state["lo"] * F.lit(HASH_MULTIPLIER)
+        hi = (state["hi"] * F.lit(HASH_MULTIPLIER) + F.shiftright(low_product, 32)).bitwiseAND(mask)
+        lo = low_product.bitwiseAND(mask).bitwiseXOR(unit.cast("bigint"))
+        return F.struct(hi.alias("hi"), lo.alias("lo"))
 
-    def step(x, u):
-        product = F.pmod((x * F.lit(HASH_MULTIPLIER)).cast(_STATE), modulus).cast(_STATE)
-        return _xor_low(product, u, 16)
+    def finish(state):
+        lo = state["lo"].bitwiseXOR(F.size(units).cast("bigint"))
+        return F.shiftleft(state["hi"], 32).bitwiseOR(lo)
 
-    folded = F.aggregate(units, zero, step)
-    final = _xor_low(folded, F.size(units), 32)
-    signed = F.when(final >= F.lit(str(_TWO_63)).cast(_STATE), final - modulus).otherwise(final)
     return F.when(F.coalesce(F.length(token), F.lit(0)) == 0, F.lit(0).cast("bigint")) \
-        .otherwise(signed.cast("bigint"))
+        .otherwise(F.aggregate(units, start, step, finish))
 
 
 def bit_distance(a: Column, b: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.hashing import band_layout, band_values, bit_distance, token_hash
+from newsloom.session import shared_dir
 
 # Word tokens: maximal runs of Unicode letters.
 TOKEN_PATTERN = "\\p{L}+"
@@ -87,8 +88,15 @@ def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     joined on (band, value) once per value, however many ids share it; a
     pair is kept only from the lowest band on which it agrees, so no
     ``distinct`` shuffle is needed afterwards.
+
+    The fingerprints are read several times below, so they are checkpointed
+    once into the session's shared folder: the (usually expensive) plan that
+    produced them runs once, and a lost executor re-reads files instead of
+    recomputing it.
     """
-    p = prints.where(F.col("fingerprint").isNotNull()).select("id", F.col("fingerprint").alias("fp"))
+    shared_dir(prints.sparkSession)
+    p = (prints.where(F.col("fingerprint").isNotNull())
+         .select("id", F.col("fingerprint").alias("fp")).checkpoint(eager=True))
     values = p.select("fp").distinct()
     banded = values.select("fp", F.posexplode(band_values(F.col("fp"), max_distance))
                            .alias("band", "value"))
@@ -122,6 +130,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     session's checkpoint folder, which cuts the lineage and lets a lost
     executor recompute only the current round.
     """
+    shared_dir(edges.sparkSession)
     both = (edges.select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
             .unionByName(edges.select(F.col("right_id").alias("src"), F.col("left_id").alias("dst"))))
     both = both.checkpoint(eager=True)

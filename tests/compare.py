@@ -7,6 +7,8 @@ import json
 import math
 import os
 
+import datetime as dt
+
 import duckdb
 import numpy as np
 
@@ -37,6 +39,8 @@ def _norm(v, digits: int):
         return round(float(v), digits)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
@@ -73,5 +77,6 @@ def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9, transform=No
     if a != b:
         only_s = [r for r in a if r not in b][:5]
         only_d = [r for r in b if r not in a][:5]
-        raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark: {only_s}; only sql: {only_d}")
+        raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark: {repr(only_s)[:1500]}; "
+                             f"only sql: {repr(only_d)[:1500]}")
     return len(a)
