@@ -148,8 +148,7 @@ def pair_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_content_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    return duplicates.attach_content_lengths(_plain_pairs(plan.pruned_pairs(inputs)),
-                                             plan.lengths(inputs))
+    return plan.with_content_lengths(inputs, plan.pruned_pairs(inputs, with_lengths=True))
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +266,7 @@ def audit_stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A handful of counts of one run, for monitoring."""
     inputs = _inputs(spark, data_dir)
-    pairs = plan.scored_pairs(inputs)
+    pairs = plan.scored_pairs(inputs, with_lengths=True)
     pruned = plan.pruned_pairs(inputs, pairs)
     band = filters.score_band(pruned, DEFAULTS.band_lo, DEFAULTS.band_hi)
     kept = plan.recommend(inputs, pruned)
@@ -302,12 +301,21 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fingerprints.hash_tokens(fingerprints.term_counts(_article_docs(spark, data_dir)))
+    docs = _raw(spark, data_dir).select(F.col("_id").alias("id"), "content")
+    return fingerprints.hash_tokens(fingerprints.term_counts(docs))
 
 
 def _article_prints(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = fingerprints.term_counts(_article_docs(spark, data_dir))
-    return fingerprints.simhash_fingerprints(fingerprints.with_token_hashes(terms))
+    """Content fingerprints of every article id.
+
+    Copies of an id are identical, so counting tokens over all rows scales
+    every vote of that id by its number of copies and leaves every sign, and
+    so the fingerprint, unchanged. The store is therefore not deduplicated
+    first, which would shuffle every article body.
+    """
+    docs = _raw(spark, data_dir).select(F.col("_id").alias("id"), "content")
+    return fingerprints.simhash_fingerprints(
+        fingerprints.with_token_hashes(fingerprints.term_counts(docs)))
 
 
 def simhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +323,10 @@ def simhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filtered_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = fingerprints.term_counts(_article_docs(spark, data_dir))
+    """Fingerprints over the tokens left after removing stop words (copies
+    of an id need no deduplication, as in the unfiltered fingerprints)."""
+    docs = _raw(spark, data_dir).select(F.col("_id").alias("id"), "content")
+    terms = fingerprints.term_counts(docs)
     kept = fingerprints.remove_stop_words(terms, read_named(spark, data_dir, "stop_words"))
     return fingerprints.simhash_fingerprints(fingerprints.with_token_hashes(kept))
 

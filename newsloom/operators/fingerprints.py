@@ -18,23 +18,26 @@ from pyspark.sql import functions as F
 from newsloom.functions.hashing import band_layout, band_values, bit_distance, token_hash
 from newsloom.session import shared_dir
 
-# Word tokens: maximal runs of Unicode letters.
-TOKEN_PATTERN = "\\p{L}+"
+# Word tokens are the maximal runs of Unicode letters, so the text is split on
+# maximal runs of anything else (digits, punctuation, emoji, spaces).
+TOKEN_SEPARATOR = "[^\\p{L}]+"
 
 
 def term_counts(docs: DataFrame, id_col: str = "id", text_col: str = "content",
-                min_length: int = 1, pattern: str = TOKEN_PATTERN) -> DataFrame:
+                min_length: int = 1, separator: str = TOKEN_SEPARATOR) -> DataFrame:
     """``(id, token, tf)``: occurrences of each token in each document.
 
-    Tokens are the matches of ``pattern`` in the lower-cased text, at least
-    ``min_length`` characters long. ``docs`` must hold one row per id; null
-    or empty text gives no rows.
+    The lower-cased text is split on ``separator`` and the empty pieces at
+    its ends are dropped; tokens shorter than ``min_length`` characters are
+    skipped. Splitting is several times cheaper than extracting every match.
+    ``docs`` must hold one row per id; null or empty text gives no rows. The
+    per-(id, token) count is combined on the map side, so a frequent token
+    costs one row per document and task, not one per occurrence.
     """
     tokens = docs.select(
         F.col(id_col).alias("id"),
-        F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(pattern), 0)).alias("token"))
-    if min_length > 1:
-        tokens = tokens.where(F.length("token") >= min_length)
+        F.explode(F.split(F.lower(F.col(text_col)), separator)).alias("token"))
+    tokens = tokens.where(F.length("token") >= max(min_length, 1))
     return tokens.groupBy("id", "token").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -46,10 +49,16 @@ def hash_tokens(terms: DataFrame) -> DataFrame:
 def with_token_hashes(terms: DataFrame) -> DataFrame:
     """Adds ``hash`` to every term row.
 
-    Hashing in place costs a little CPU per (id, token) row but avoids a join
-    on the token, whose frequent words would land in one task.
+    Each distinct token is hashed once (the hash is an interpreted fold over
+    its code units, far costlier than a join lookup) and the hashes are
+    joined back on the token. The join carries no broadcast hint: adaptive
+    execution measures the vocabulary at run time and broadcasts it when it
+    is small; otherwise it stays a shuffle join whose hot-token partitions
+    (a word found in every document) are split by skew-join handling.
     """
-    return terms.withColumn("hash", token_hash(F.col("token")))
+    vocabulary = terms.select("token").distinct()
+    hashes = vocabulary.select("token", token_hash(F.col("token")).alias("hash"))
+    return terms.join(hashes, "token").select(*terms.columns, "hash")
 
 
 def simhash_fingerprints(hashed_terms: DataFrame, bits: int = 64) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.config import DEFAULTS, RecommendParams
+from newsloom.functions.articles import utf16_length
 from newsloom.operators import duplicates, filters, ranking, similarity, store
 from newsloom.sources.readers import to_article_view
 
@@ -37,7 +38,7 @@ class RunInputs:
     params: RecommendParams
 
 
-_CORE = ["id", "created_ms", "kind", "category_ids", "tags", "blocked"]
+_CORE = ["id", "created_ms", "kind", "category_ids", "tags", "blocked", "length"]
 
 
 def prepare(raw_store: DataFrame, as_of_ms: int, params: RecommendParams = DEFAULTS) -> RunInputs:
@@ -54,23 +55,34 @@ def prepare(raw_store: DataFrame, as_of_ms: int, params: RecommendParams = DEFAU
 
     def finish(df: DataFrame) -> DataFrame:
         parsed = filters.flag_blocked(filters.parse_tags(df), params.blocked_categories)
+        # The content length is only read by plans that use it: Catalyst
+        # prunes the unused column, and the article bodies, from the scan.
+        parsed = parsed.withColumn("length", utf16_length(F.col("content")))
         return parsed.select(*_CORE).dropDuplicates(["id"])
 
     return RunInputs(finish(rows), finish(anchor_rows), view, as_of_ms, params)
 
 
-def scored_pairs(inputs: RunInputs) -> DataFrame:
+def scored_pairs(inputs: RunInputs, with_lengths: bool = False) -> DataFrame:
     """``(anchor_id, candidate_id, score, anchor_blocked, candidate_blocked)``
-    for every anchor-corpus pair sharing a tag (self and reserved ids included)."""
-    return similarity.tag_similarity_join(
-        inputs.anchors, inputs.corpus, inputs.params,
-        carry_anchor=[("blocked", "anchor_blocked")],
-        carry_candidate=[("blocked", "candidate_blocked")])
+    for every anchor-corpus pair sharing a tag (self and reserved ids included).
+
+    With ``with_lengths`` the content lengths of both sides ride along as
+    ``anchor_len`` and ``candidate_len``, so demotion needs no further join;
+    without it the article bodies are not read at all.
+    """
+    carry_a, carry_c = [("blocked", "anchor_blocked")], [("blocked", "candidate_blocked")]
+    if with_lengths:
+        carry_a.append(("length", "anchor_len"))
+        carry_c.append(("length", "candidate_len"))
+    return similarity.tag_similarity_join(inputs.anchors, inputs.corpus, inputs.params,
+                                          carry_anchor=carry_a, carry_candidate=carry_c)
 
 
-def pruned_pairs(inputs: RunInputs, pairs: DataFrame | None = None) -> DataFrame:
+def pruned_pairs(inputs: RunInputs, pairs: DataFrame | None = None,
+                 with_lengths: bool = False) -> DataFrame:
     """Scored pairs without self pairs and reserved ids (both branches use these)."""
-    pairs = scored_pairs(inputs) if pairs is None else pairs
+    pairs = scored_pairs(inputs, with_lengths) if pairs is None else pairs
     return filters.drop_reserved_ids(filters.drop_self_pairs(pairs), inputs.params.reserved_prefix)
 
 
@@ -108,20 +120,28 @@ def recommendation_lists(inputs: RunInputs, kept: DataFrame | None = None) -> Da
 
 
 def lengths(inputs: RunInputs) -> DataFrame:
-    """Content length per corpus id (copies are identical, so any copy's)."""
-    corpus_rows = filters.eligible_articles(
-        filters.within_lookback(inputs.view, inputs.as_of_ms, inputs.params.lookback_ms),
-        inputs.params.kind)
-    return duplicates.content_lengths(corpus_rows).dropDuplicates(["id"])
+    """``(id, length)``: content length per corpus id."""
+    return inputs.corpus.select("id", "length")
+
+
+def with_content_lengths(inputs: RunInputs, pruned: DataFrame) -> DataFrame:
+    """``(anchor_id, candidate_id, score, anchor_len, candidate_len)``.
+
+    Uses the lengths carried through the tag join when present, otherwise
+    looks them up for the ids of the pairs.
+    """
+    if "anchor_len" in pruned.columns:
+        return pruned.select("anchor_id", "candidate_id", "score", "anchor_len", "candidate_len")
+    return duplicates.attach_content_lengths(pruned.select("anchor_id", "candidate_id", "score"),
+                                             lengths(inputs))
 
 
 def duplicate_pairs(inputs: RunInputs, pruned: DataFrame | None = None) -> DataFrame:
     """Near-duplicate pairs with both content lengths and the losing side."""
-    pruned = pruned_pairs(inputs) if pruned is None else pruned
-    above = pruned.where(F.col("score") > F.lit(inputs.params.duplicate_above)).select(
-        "anchor_id", "candidate_id", "score")
-    with_len = duplicates.attach_content_lengths(above, lengths(inputs))
-    return duplicates.duplicate_pairs(with_len, inputs.params.duplicate_above)
+    pruned = pruned_pairs(inputs, with_lengths=True) if pruned is None else pruned
+    above = pruned.where(F.col("score") > F.lit(inputs.params.duplicate_above))
+    return duplicates.duplicate_pairs(with_content_lengths(inputs, above),
+                                      inputs.params.duplicate_above)
 
 
 def duplicate_losers(inputs: RunInputs, pruned: DataFrame | None = None) -> DataFrame:

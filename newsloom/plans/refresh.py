@@ -46,7 +46,7 @@ def plan_refresh(raw_store: DataFrame, as_of_ms: int, params: RecommendParams =
                  pruned: DataFrame | None = None) -> RefreshResult:
     """The refresh run as lazy DataFrames (nothing is written)."""
     inputs = plan.prepare(raw_store, as_of_ms, params)
-    pruned = plan.pruned_pairs(inputs) if pruned is None else pruned
+    pruned = plan.pruned_pairs(inputs, with_lengths=True) if pruned is None else pruned
     lists = plan.recommendation_lists(inputs, plan.recommend(inputs, pruned))
     losers = plan.duplicate_losers(inputs, pruned)
     return RefreshResult(refreshed_store(raw_store, lists, losers, as_of_ms, params),
@@ -68,7 +68,7 @@ def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path:
     """
     raw = read_raw_articles(spark, store_path, store_format, store_options)
     inputs = plan.prepare(raw, as_of_ms, params)
-    write_table(plan.pruned_pairs(inputs), f"{work_path}/pruned_pairs")
+    write_table(plan.pruned_pairs(inputs, with_lengths=True), f"{work_path}/pruned_pairs")
     pruned = spark.read.parquet(f"{work_path}/pruned_pairs")
     lists = plan.recommendation_lists(inputs, plan.recommend(inputs, pruned))
     losers = plan.duplicate_losers(inputs, pruned)
