@@ -19,10 +19,14 @@ from newsloom.operators import filters
 from newsloom.sources.readers import to_article_view
 
 
+def _seeded_hash(seed: int):
+    # A one-argument lambda: Spark passes the element index to two-argument ones.
+    return lambda tag: F.xxhash64(F.lit(seed), tag)
+
+
 def minhash_signature(tags: F.Column, count: int) -> F.Column:
     """``count`` MinHash values of a tag array (seeded 64-bit hashes)."""
-    return F.array(*[F.array_min(F.transform(tags, lambda t, i=i: F.xxhash64(F.lit(i), t)))
-                     for i in range(count)])
+    return F.array(*[F.array_min(F.transform(tags, _seeded_hash(i))) for i in range(count)])
 
 
 def approx_similar_articles(raw_store: DataFrame, as_of_ms: int,
