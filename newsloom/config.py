@@ -36,13 +36,18 @@ class RecommendParams:
     top_k: int = 10                         # candidates examined per anchor
     max_similarity: float = 49.0            # diversity: skip if above vs a kept item
     backdate_ms: int = 7 * DAY_MS           # loser's pubtime = as_of - backdate
-    # Largest anchor-side row count that the tag join ships to every task;
+    # Largest exploded anchor-side row count (id, tag count, flags, tag:
+    # well under 100 bytes a row) that the tag join ships to every task;
     # beyond it the join is a shuffle join with hot tags salted.
-    broadcast_max_rows: int = 2_000_000
+    broadcast_max_rows: int = 500_000
     # Tags seen on more than this share of exploded corpus rows are salted
-    # in the shuffle join; at most 1 / share tags can qualify.
+    # in the shuffle join; at most 1 / share tags can qualify, so the table
+    # of hot tags is small enough to broadcast.
     hot_tag_share: float = 0.001
-    salt_buckets: int = 32
+    # A hot tag's corpus rows are spread so that each salt bucket holds about
+    # this many, with at most ``max_salt_buckets`` buckets per tag.
+    rows_per_salt_bucket: int = 200_000
+    max_salt_buckets: int = 4096
 
 
 DEFAULTS = RecommendParams()

@@ -32,23 +32,26 @@ def _salted_join(candidates: DataFrame, anchors: DataFrame,
     """Shuffle join on (tag, salt): rows of hot tags are spread over salt buckets.
 
     A tag is hot when it holds more than ``hot_tag_share`` of the exploded
-    corpus rows, so at most ``1 / hot_tag_share`` tags are hot and the hot-tag
-    table is safe to broadcast. Corpus rows of a hot tag get a salt from their
-    id; the anchor rows of that tag are copied once per salt.
+    corpus rows, so at most ``1 / hot_tag_share`` tags are hot and the table
+    of hot tags is safe to broadcast. Each hot tag gets enough buckets for
+    about ``rows_per_salt_bucket`` corpus rows each; its corpus rows take a
+    bucket from their id, and its anchor rows are copied once per bucket.
+    Cold tags keep bucket 0, so their rows are neither copied nor split.
     """
     total = candidates.count()
     threshold = max(1, int(total * params.hot_tag_share))
+    per_bucket = max(1, params.rows_per_salt_bucket)
     hot = (candidates.groupBy("tag").count().where(F.col("count") > threshold)
-           .select("tag", F.lit(True).alias("hot")))
-    buckets = params.salt_buckets
+           .select("tag", F.least(F.lit(params.max_salt_buckets),
+                                  F.ceil(F.col("count") / F.lit(per_bucket))).cast("int")
+                   .alias("buckets")))
+    buckets = F.coalesce(F.col("buckets"), F.lit(1))
     cand = (candidates.join(F.broadcast(hot), "tag", "left")
-            .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("candidate_id"), F.lit(buckets)))
-                        .otherwise(F.lit(0)).cast("int"))
-            .drop("hot"))
+            .withColumn("salt", F.pmod(F.xxhash64("candidate_id"), buckets).cast("int"))
+            .drop("buckets"))
     anch = (anchors.join(F.broadcast(hot), "tag", "left")
-            .withColumn("salt", F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                          .otherwise(F.array(F.lit(0)))))
-            .drop("hot"))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
+            .drop("buckets"))
     return cand.join(anch, ["tag", *keys, "salt"]).drop("salt")
 
 
