@@ -224,9 +224,15 @@ def replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after applying the feed: newest delivery wins, lists kept."""
-    return store.merge_arrivals(store.distinct_articles(_raw(spark, data_dir)),
-                                read_named(spark, data_dir, "arrivals"))
+    """The store after applying the feed: newest delivery wins, lists kept.
+
+    The feed is read as a stream with a checkpoint, so a stopped merge
+    resumes after the last merged delivery; each batch writes a snapshot.
+    """
+    from newsloom.streaming import merge
+    work = run_dir(spark, "merge_arrivals")
+    return merge.run_merge_stream(spark, table_path(data_dir, "articles"), data_dir, work,
+                                  feed_pattern="arrivals.parquet")
 
 
 def refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,3 +150,27 @@ def test_near_duplicate_stream(spark, scratch_dir):
         assert d <= 3 and a != m
         assert m not in firsts or firsts[m] < firsts[a]
     assert ("F2", "F1") in got and ("F1", "F2") not in got
+
+
+def test_merge_stream_equals_batch_merge(spark, scratch_dir):
+    from newsloom.operators import store as store_ops
+    from newsloom.streaming import merge
+    store_rows, feed_rows = scenario()
+    store_rows = store_rows + [article("F3", 10, tags="zz", rec_list=[("S1", [1], "NEWS", 9.0)])]
+    spark.createDataFrame(store_rows, schemas.RAW_ARTICLE).write.parquet(f"{scratch_dir}/store")
+    folder = f"{scratch_dir}/feed"
+    write_feed_files(spark, folder, feed_rows[:5], 2)
+    merge.run_merge_stream(spark, f"{scratch_dir}/store", folder, f"{scratch_dir}/w",
+                           "*.parquet", 1)
+    staging = f"{scratch_dir}/more"
+    write_feed_files(spark, staging, feed_rows[5:], 3)
+    for name in sorted(os.listdir(staging)):
+        if name.endswith(".parquet"):
+            os.rename(f"{staging}/{name}", f"{folder}/z{name}")
+    got = merge.run_merge_stream(spark, f"{scratch_dir}/store", folder, f"{scratch_dir}/w",
+                                 "*.parquet", 1)
+    feed = spark.createDataFrame([_feed_row(*r) for r in feed_rows], schemas.ARRIVAL)
+    want = store_ops.merge_arrivals(
+        store_ops.distinct_articles(spark.createDataFrame(store_rows, schemas.RAW_ARTICLE)), feed)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert {r["_id"]: r.recList for r in got.collect()}["F3"][0].newsId == "S1"
