@@ -174,3 +174,31 @@ def test_merge_stream_equals_batch_merge(spark, scratch_dir):
         store_ops.distinct_articles(spark.createDataFrame(store_rows, schemas.RAW_ARTICLE)), feed)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert {r["_id"]: r.recList for r in got.collect()}["F3"][0].newsId == "S1"
+
+
+def test_demote_stream_equals_arrival_by_arrival(spark, scratch_dir):
+    store_rows, feed_rows = scenario()
+    store_rows = store_rows + [article("S4", 20, tags="wxyz", length=30)]
+    feed_rows = feed_rows + [
+        (10, T0 + 2 * MIN, article("F9", (AS_OF - T0) / MIN - 1, tags="abcd", length=300)),
+        (11, T0 + 70 * MIN, article("F10", (AS_OF - T0) / MIN - 69, tags="mnqr", length=100)),
+    ]
+    spark.createDataFrame(store_rows, schemas.RAW_ARTICLE).write.parquet(f"{scratch_dir}/store")
+    firsts = {}
+    for offset, arrived, row in sorted(feed_rows):
+        firsts.setdefault(row[0], (arrived, row))
+    stored, demoted = set(), {}
+    for t in sorted({a for a, _ in firsts.values()}):
+        rows = list(store_rows) + [r for a, r in firsts.values() if a <= t]
+        rows = [r[:7] + ([],) if r[0] in stored else r for r in rows]
+        inputs = plan.prepare(spark.createDataFrame(rows, schemas.RAW_ARTICLE), t)
+        for r in plan.duplicate_losers(inputs).collect():
+            demoted.setdefault(r.loser_id, t)
+        stored |= {r.anchor_id for r in plan.recommend(inputs).collect()}
+    assert demoted, "the scenario should hold near-duplicates"
+    write_feed_files(spark, f"{scratch_dir}/feed", sorted(feed_rows), 3)
+    out = stream.run_demote_stream(spark, f"{scratch_dir}/store", f"{scratch_dir}/feed",
+                                   f"{scratch_dir}/w", feed_pattern="*.parquet",
+                                   max_files_per_trigger=1)
+    got = {r.loser_id: (r.demoted_at_ms, r.pubtime) for r in out.collect()}
+    assert got == {k: (t, t - 7 * 24 * 3600 * 1000) for k, t in demoted.items()}
