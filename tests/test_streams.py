@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from newsloom.plans import recommend as plan
@@ -202,3 +204,42 @@ def test_demote_stream_equals_arrival_by_arrival(spark, scratch_dir):
                                    max_files_per_trigger=1)
     got = {r.loser_id: (r.demoted_at_ms, r.pubtime) for r in out.collect()}
     assert got == {k: (t, t - 7 * 24 * 3600 * 1000) for k, t in demoted.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf_tiny", "odd_dir", "sf_small"])
+def test_recommend_stream_on_sample_equals_python_rules(spark, request, folder):
+    from newsloom import jobs
+    from tests import pyref
+    data_dir = request.getfixturevalue(folder)
+    want = {(a, rank): (c, round(s, 9)) for a, items in pyref.stream_lists(data_dir).items()
+            for rank, c, s in items}
+    got = _as_dict(jobs.recommend_stream(spark, data_dir))
+    assert got == want and want
+
+
+@pytest.mark.parametrize("folder", ["sf_tiny", "odd_dir"])
+def test_near_duplicate_stream_on_sample_equals_brute_force(spark, request, folder):
+    from newsloom import jobs
+    from newsloom.operators import fingerprints, store as store_ops
+    from newsloom.sources.readers import read_named
+    data_dir = request.getfixturevalue(folder)
+    firsts = store_ops.first_deliveries(read_named(spark, data_dir, "arrivals"))
+    docs = (read_named(spark, data_dir, "articles").select(F.col("_id").alias("id"), "content")
+            .unionByName(firsts.select(F.col("_id").alias("id"), "content")))
+    prints = {r.id: r.fingerprint for r in fingerprints.simhash_fingerprints(
+        fingerprints.with_token_hashes(fingerprints.term_counts(docs))).collect()}
+    offsets = {r["_id"]: r.offset for r in firsts.collect()}
+    stored = {r["_id"] for r in read_named(spark, data_dir, "articles").select("_id").collect()}
+    want = {}
+    for a, off in offsets.items():
+        if a not in prints:
+            continue
+        for m, fp in prints.items():
+            if m == a or (m in offsets and offsets[m] >= off and m not in stored):
+                continue
+            d = bin((prints[a] ^ fp) & (2**64 - 1)).count("1")
+            if d <= 3:
+                want[(a, m)] = d
+    got = {(r.arrival_id, r.match_id): r.distance
+           for r in jobs.near_duplicate_stream(spark, data_dir).collect()}
+    assert got == want
