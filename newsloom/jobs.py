@@ -144,6 +144,11 @@ def pair_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.pair_branch_counts(_inputs(spark, data_dir))
 
 
+def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus articles and anchors per tag: the hot tags that size the tag join."""
+    return plan.tag_popularity(_inputs(spark, data_dir))
+
+
 # --- duplicates -------------------------------------------------------------
 
 def attach_content_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

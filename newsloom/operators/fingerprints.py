@@ -131,13 +131,15 @@ def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return across.unionByName(same)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """``(id, cluster_id, size)`` for every id on an edge ``(left_id, right_id)``.
 
     ``cluster_id`` is the smallest id of the component. Min-label propagation
     with pointer jumping; each round's labels are checkpointed to the
     session's checkpoint folder, which cuts the lineage and lets a lost
-    executor recompute only the current round.
+    executor recompute only the current round. Labels only decrease, so the
+    loop ends; it runs until no label changes, never returning a partial
+    result.
     """
     shared_dir(edges.sparkSession)
     both = (edges.select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
@@ -158,6 +160,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changing after {max_iterations} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "size")
 

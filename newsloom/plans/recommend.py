@@ -171,3 +171,21 @@ def pair_branch_counts(inputs: RunInputs, pruned: DataFrame | None = None) -> Da
     return anchors.join(counts, "anchor_id", "left").select(
         "anchor_id", *[F.coalesce(c, zero).alias(c) for c in
                        ["n_low", "n_band", "n_mid", "n_dup", "n_blocked"]])
+
+
+def tag_popularity(inputs: RunInputs) -> DataFrame:
+    """``(tag, articles, anchors)``: how many corpus articles, and how many of
+    this run's anchors, carry each tag.
+
+    The most popular tags decide the size of the tag join (each pairs its
+    anchors with all its corpus articles), so this is the report to watch
+    before a run. Counting is combined on the map side, so a tag found in a
+    third of all articles costs one partial count per task.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return (df.select(F.explode("tags").alias("tag")).groupBy("tag")
+                .agg(F.count(F.lit(1)).alias(name)))
+    corpus = counted(inputs.corpus, "articles")
+    anchors = counted(inputs.anchors, "anchors")
+    return corpus.join(anchors, "tag", "left").select(
+        "tag", "articles", F.coalesce("anchors", F.lit(0)).cast("bigint").alias("anchors"))

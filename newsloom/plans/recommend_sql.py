@@ -190,3 +190,8 @@ SELECT a._id, a.gmtCreated, a.newsType, a.debugInfo, a.categoryIds, a.content,
 FROM art a LEFT JOIN lists l ON l.anchor_id = a._id LEFT JOIN losers d ON d.loser_id = a._id"""
 
 EXPORT_ARTICLES = REFRESH_ARTICLES
+
+TAG_POPULARITY = RUN_CTES + """
+SELECT c.tag, c.articles, coalesce(a.anchors, 0) AS anchors
+FROM (SELECT tag, count(*) AS articles FROM ctag GROUP BY tag) c
+LEFT JOIN (SELECT tag, count(*) AS anchors FROM atag GROUP BY tag) a USING (tag)"""

@@ -32,6 +32,7 @@ CASES = {
     "apply_demotions": sql.APPLY_DEMOTIONS,
     "refresh_articles": sql.REFRESH_ARTICLES,
     "export_articles": sql.EXPORT_ARTICLES,
+    "tag_popularity": sql.TAG_POPULARITY,
 }
 
 
