@@ -28,7 +28,7 @@ TAGS_EXPR = """
 UTF16_LEN = ("coalesce(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')), 0)")
 
 _RUN = """
-WITH RECURSIVE art AS (SELECT DISTINCT ON (_id) * FROM articles ORDER BY _id),
+WITH RECURSIVE {source_ctes}art AS (SELECT DISTINCT ON (_id) * FROM {source} ORDER BY _id),
 corpus AS (
   SELECT _id AS id, gmtCreated AS created, newsType AS kind, categoryIds AS cats, recList,
          {tags} AS tags,
@@ -92,9 +92,10 @@ lists AS (
 """
 
 
-def _run(lookback: int = LOOKBACK_MS) -> str:
+def _run(lookback: int = LOOKBACK_MS, source: str = "articles", source_ctes: str = "") -> str:
     return _RUN.format(tags=TAGS_EXPR, length=UTF16_LEN.format(c="content"), as_of=AS_OF_MS,
-                       lookback=lookback, fresh=FRESH_MS)
+                       lookback=lookback, fresh=FRESH_MS, source=source,
+                       source_ctes=source_ctes)
 
 
 RUN_CTES = _run()
@@ -182,15 +183,33 @@ SELECT a._id, CASE WHEN l.loser_id IS NOT NULL THEN {AS_OF_MS - BACKDATE_MS}
        l.loser_id IS NOT NULL AS demoted
 FROM art a LEFT JOIN losers l ON l.loser_id = a._id"""
 
-REFRESH_ARTICLES = RUN_CTES + f"""
+_REFRESHED = f"""
 SELECT a._id, a.gmtCreated, a.newsType, a.debugInfo, a.categoryIds, a.content,
        CASE WHEN d.loser_id IS NOT NULL THEN {AS_OF_MS - BACKDATE_MS} ELSE a.pubtime END AS pubtime,
        CASE WHEN a.recList IS NULL AND l.items IS NOT NULL THEN l.items
             ELSE a.recList END AS recList
 FROM art a LEFT JOIN lists l ON l.anchor_id = a._id LEFT JOIN losers d ON d.loser_id = a._id"""
 
+REFRESH_ARTICLES = RUN_CTES + _REFRESHED
+
 EXPORT_ARTICLES = REFRESH_ARTICLES
 
+# The feed merged into the store first: newest delivery of an id wins, and a
+# stored list is kept.
+_MERGED = """latest AS (
+  SELECT * FROM arrivals QUALIFY row_number() OVER (PARTITION BY _id ORDER BY "offset" DESC) = 1),
+store AS (SELECT DISTINCT ON (_id) * FROM articles ORDER BY _id),
+merged AS (
+  SELECT _id, l.gmtCreated, l.newsType, l.debugInfo, l.categoryIds, l.content, l.pubtime,
+         coalesce(s.recList, l.recList) AS recList
+  FROM latest l LEFT JOIN store s USING (_id)
+  UNION ALL
+  SELECT _id, gmtCreated, newsType, debugInfo, categoryIds, content, pubtime, recList
+  FROM store WHERE _id NOT IN (SELECT _id FROM arrivals)),
+"""
+
+REFRESH_AFTER_MERGE = _run(source="merged", source_ctes=_MERGED) + _REFRESHED
+
 TAG_POPULARITY = RUN_CTES + """
 SELECT c.tag, c.articles, coalesce(a.anchors, 0) AS anchors
 FROM (SELECT tag, count(*) AS articles FROM ctag GROUP BY tag) c

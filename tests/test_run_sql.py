@@ -33,6 +33,7 @@ CASES = {
     "refresh_articles": sql.REFRESH_ARTICLES,
     "export_articles": sql.EXPORT_ARTICLES,
     "tag_popularity": sql.TAG_POPULARITY,
+    "refresh_after_merge": sql.REFRESH_AFTER_MERGE,
 }
 
 
