@@ -105,3 +105,14 @@ FROM doc_prints CROSS JOIN (SELECT unnest(range(4)) AS b) WHERE fingerprint IS N
 
 HAMMING_JOIN = _near("(SELECT newsId AS id, fingerprint FROM doc_prints "
                      "WHERE fingerprint IS NOT NULL)")
+
+DUPLICATE_CLUSTERS = ("WITH RECURSIVE " + _TERMS.format(docs=_DOCS) + ", " + _prints() + """,
+edges AS (""" + _near("prints") + """),
+links AS (SELECT left_id AS src, right_id AS dst FROM edges
+          UNION SELECT right_id, left_id FROM edges),
+reach(id, other) AS (
+  SELECT DISTINCT src, src FROM links
+  UNION
+  SELECT r.id, l.dst FROM reach r JOIN links l ON l.src = r.other),
+labels AS (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size FROM labels""")

@@ -21,10 +21,11 @@ CASES = {
     "fingerprint_distances": sql.FINGERPRINT_DISTANCES,
     "fingerprint_bands": sql.FINGERPRINT_BANDS,
     "hamming_join": sql.HAMMING_JOIN,
+    "duplicate_clusters": sql.DUPLICATE_CLUSTERS,
 }
 
 
-@pytest.mark.parametrize("folder", ["sf_tiny", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf_tiny", "sf_small", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_fingerprint_job_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
