@@ -86,21 +86,25 @@ def tag_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_self_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored pairs without an article paired with itself."""
     return _plain_pairs(filters.drop_self_pairs(plan.scored_pairs(_inputs(spark, data_dir))))
 
 
 def drop_reserved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored pairs in which neither id carries the reserved prefix."""
     return _plain_pairs(filters.drop_reserved_ids(plan.scored_pairs(_inputs(spark, data_dir)),
                                                   DEFAULTS.reserved_prefix))
 
 
 def score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs similar enough to recommend yet not near-duplicates (2.9 to 60.1, inclusive)."""
     inputs = _inputs(spark, data_dir)
     return _plain_pairs(filters.score_band(plan.pruned_pairs(inputs), DEFAULTS.band_lo,
                                            DEFAULTS.band_hi))
 
 
 def drop_blocked_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band pairs in which neither side sits in a blocked category."""
     return _plain_pairs(plan.recommendable_pairs(_inputs(spark, data_dir)))
 
 
@@ -118,10 +122,12 @@ def ranked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each anchor's ten best remaining pairs, ranked by score then candidate id."""
     return plan.top_pairs(_inputs(spark, data_dir))
 
 
 def diversify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top candidates after skipping those too similar to one already kept."""
     return plan.diversified(_inputs(spark, data_dir))
 
 
@@ -137,10 +143,12 @@ def recommend_short_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ordered item list per anchor with at least one recommendation."""
     return plan.recommendation_lists(_inputs(spark, data_dir)).select("anchor_id", "items")
 
 
 def pair_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per anchor, its pairs counted by rule branch: weak, band, ignored, duplicate, blocked."""
     return plan.pair_branch_counts(_inputs(spark, data_dir))
 
 
@@ -152,15 +160,18 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- duplicates -------------------------------------------------------------
 
 def attach_content_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pruned pairs with the UTF-16 content length of both sides."""
     inputs = _inputs(spark, data_dir)
     return plan.with_content_lengths(inputs, plan.pruned_pairs(inputs, with_lengths=True))
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate pairs (score above 75) with both lengths and the losing side."""
     return plan.duplicate_pairs(_inputs(spark, data_dir))
 
 
 def duplicate_losers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles whose publish time a run back-dates: the shorter side of each near-duplicate pair."""
     return plan.duplicate_losers(_inputs(spark, data_dir))
 
 
@@ -251,11 +262,13 @@ def refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed reduced to each article's first delivery."""
     firsts = store.first_deliveries(read_named(spark, data_dir, "arrivals"))
     return firsts.select("_id", "offset", "arrived_at", "gmtCreated")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First deliveries that came too late for their article ever to get a list."""
     firsts = store.first_deliveries(read_named(spark, data_dir, "arrivals"))
     return store.late_arrivals(firsts, DEFAULTS.fresh_ms)
 
@@ -270,6 +283,7 @@ def validate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored lists that break the rules a run follows, one row per problem."""
     return quality.audit_stored_lists(_raw(spark, data_dir), DEFAULTS.band_lo, DEFAULTS.band_hi,
                                       DEFAULTS.top_k)
 
@@ -312,6 +326,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 64-bit SimHash token hash of every distinct content token."""
     docs = _raw(spark, data_dir).select(F.col("_id").alias("id"), "content")
     return fingerprints.hash_tokens(fingerprints.term_counts(docs))
 
@@ -330,6 +345,7 @@ def _article_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 64-bit SimHash fingerprint per article from its token counts."""
     return _article_prints(spark, data_dir)
 
 
@@ -343,11 +359,13 @@ def filtered_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-article term counts without the listed stop words."""
     terms = fingerprints.term_counts(_article_docs(spark, data_dir))
     return fingerprints.remove_stop_words(terms, read_named(spark, data_dir, "stop_words"))
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop-word list as a set, exactly as stored."""
     return fingerprints.load_stop_words(read_named(spark, data_dir, "stop_words"))
 
 
@@ -365,17 +383,20 @@ def fingerprint_distances(spark: SparkSession, data_dir: str, probe: int = 0) ->
 
 
 def fingerprint_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four 16-bit bands of every supplied fingerprint, used as lookup keys."""
     p = _supplied_prints(spark, data_dir).select(F.col("newsId").alias("id"), "fingerprint")
     return fingerprints.fingerprint_bands(p, 3).select(
         F.col("id").alias("newsId"), F.col("band").cast("int").alias("band"), "value")
 
 
 def hamming_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of supplied fingerprints at most three bits apart."""
     p = _supplied_prints(spark, data_dir).select(F.col("newsId").alias("id"), "fingerprint")
     return fingerprints.hamming_join(p, 3)
 
 
 def article_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of articles whose content fingerprints are at most three bits apart."""
     return fingerprints.hamming_join(_article_prints(spark, data_dir), 3)
 
 
@@ -413,42 +434,52 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's HTML holds a markup-special character."""
     return pages.flag_markup(_pages(spark, data_dir))
 
 
 def escape_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page HTML with markup-special characters escaped as entities."""
     return pages.escape_markup(_pages(spark, data_dir))
 
 
 def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page HTML without any tag; script bodies and entities stay as text."""
     return pages.strip_markup(_pages(spark, data_dir))
 
 
 def strip_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page HTML without opening tags whose name starts with ``p``."""
     return pages.strip_tag(_pages(spark, data_dir), "p")
 
 
 def rewrite_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page HTML with each image tag replaced by its source between markers."""
     return pages.rewrite_tag(_pages(spark, data_dir))
 
 
 def blank_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page HTML with square and lenticular brackets and hash signs blanked."""
     return pages.blank_brackets(_pages(spark, data_dir))
 
 
 def normalize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page HTML with brackets, punctuation, spaces, ASCII word characters and Chinese numerals blanked."""
     return pages.normalize_titles(_pages(spark, data_dir))
 
 
 def strip_parentheticals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page HTML without parenthesised asides, ASCII first, then full-width."""
     return pages.strip_parentheticals(_pages(spark, data_dir))
 
 
 def clean_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain page text keeping image sources as markers, without tags or asides."""
     return pages.clean_page_text(_pages(spark, data_dir))
 
 
 def image_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The image URLs of each page in page order."""
     return pages.image_sources(_pages(spark, data_dir))
 
 
@@ -469,6 +500,7 @@ def update_sentence_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sentences per index key, counted cheaply at scale."""
     return store.distinct_sentence_counts(_sentence_entries(spark, data_dir))
 
 
@@ -487,14 +519,16 @@ def approx_similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams ----------------------------------------------------------------------
 
 def recommend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists stored by scoring feed arrivals as they come, each list once."""
     from newsloom.streaming import recommend as stream
     work = run_dir(spark, "recommend_stream")
     return stream.run_recommend_stream(spark, table_path(data_dir, "articles"),
                                        data_dir, work, DEFAULTS,
-                                    feed_pattern="arrivals.parquet")
+                                       feed_pattern="arrivals.parquet")
 
 
 def demote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles demoted as near-duplicates while the feed arrives, at their first demotion."""
     from newsloom.streaming import recommend as stream
     work = run_dir(spark, "demote_stream")
     return stream.run_demote_stream(spark, table_path(data_dir, "articles"),
@@ -503,6 +537,7 @@ def demote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed arrivals whose content nearly duplicates a stored or earlier-arrived article."""
     from newsloom.streaming import near_duplicates as stream
     work = run_dir(spark, "near_duplicate_stream")
     return stream.run_near_duplicate_stream(spark, table_path(data_dir, "articles"),
@@ -511,6 +546,7 @@ def near_duplicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence index after merging streamed sightings, one row per (key, sentence)."""
     from newsloom.streaming import sentences as stream
     work = run_dir(spark, "sentence_index_stream")
     return stream.run_sentence_index_stream(spark, table_path(data_dir, "sentence_index"),
