@@ -18,7 +18,10 @@ def tag_list(tags_json: Column) -> Column:
     is not JSON, a bare object, or an array holding anything but objects gives
     null, so such an article pairs with nothing.
     """
-    parsed = F.from_json(tags_json, TAG_LIST_TYPE)
+    # The JSON reader stops after the first complete value, so text after
+    # the closing bracket is rejected here.
+    whole = tags_json.rlike("\\][ \\t\\r\\n]*$")
+    parsed = F.when(whole, F.from_json(tags_json, TAG_LIST_TYPE))
     # flatten() is null as soon as one element (a JSON null) is null.
     return F.array_sort(F.array_distinct(F.flatten(F.transform(parsed, F.map_keys))))
 

@@ -149,6 +149,9 @@ def test_tag_parsing_edges(spark):
         '{"a":1}': None,
         "[null]": None,
         "": None,
+        '[{"a":1}] junk': None,
+        '[{"a":1},5]': None,
+        ' [{"a":1,"a":2}]\n': ["a"],
         None: None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
