@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,12 +69,19 @@ def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path:
     """
     raw = read_raw_articles(spark, store_path, store_format, store_options)
     inputs = plan.prepare(raw, as_of_ms, params)
-    write_table(plan.pruned_pairs(inputs, with_lengths=True), f"{work_path}/pruned_pairs")
-    pruned = spark.read.parquet(f"{work_path}/pruned_pairs")
-    lists = plan.recommendation_lists(inputs, plan.recommend(inputs, pruned))
-    losers = plan.duplicate_losers(inputs, pruned)
-    write_table(lists, f"{work_path}/lists")
-    write_table(losers, f"{work_path}/losers")
+    # The corpus (ids, tags, flags, lengths; no bodies) feeds both sides of
+    # the tag join, the diversity walk and the item details: keep it for the
+    # branches of this run only.
+    inputs.corpus = inputs.corpus.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(plan.pruned_pairs(inputs, with_lengths=True), f"{work_path}/pruned_pairs")
+        pruned = spark.read.parquet(f"{work_path}/pruned_pairs")
+        lists = plan.recommendation_lists(inputs, plan.recommend(inputs, pruned))
+        losers = plan.duplicate_losers(inputs, pruned)
+        write_table(lists, f"{work_path}/lists")
+        write_table(losers, f"{work_path}/losers")
+    finally:
+        inputs.corpus.unpersist()
     lists = spark.read.parquet(f"{work_path}/lists")
     losers = spark.read.parquet(f"{work_path}/losers")
     snapshot = refreshed_store(raw, lists, losers, as_of_ms, params)
