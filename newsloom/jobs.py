@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from newsloom.config import DEFAULT_AS_OF_MS, DEFAULTS, SHORT_LOOKBACK_MS, RecommendParams
 from newsloom.functions.articles import tag_list
 from newsloom.functions.hashing import bit_distance, parse_hex64
-from newsloom.operators import duplicates, filters, fingerprints, pages, quality, ranking, store
+from newsloom.operators import filters, fingerprints, pages, quality, ranking, store
 from newsloom.plans import backfill, recommend as plan, refresh, tag_index
 from newsloom.session import run_dir, shared_dir
 from newsloom.sources import schemas

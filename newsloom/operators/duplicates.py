@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.articles import utf16_length
-
-
-def content_lengths(articles: DataFrame) -> DataFrame:
-    """``(id, length)``: content length in UTF-16 units, null content as 0."""
-    return articles.select("id", utf16_length(F.col("content")).alias("length"))
-
 
 def attach_content_lengths(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
     """Adds ``anchor_len`` and ``candidate_len``; an id with no row counts 0.

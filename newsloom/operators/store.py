@@ -174,17 +174,11 @@ def nest_sentence_index(entries: DataFrame) -> DataFrame:
 
 
 def distinct_sentence_counts(entries: DataFrame) -> DataFrame:
-    """Distinct sentences per key, counted over 64-bit sentence hashes.
+    """Distinct sentences per key, from merged index entries.
 
-    Two map-side-combined aggregations: first on (key, hash), which spreads a
-    popular key over many tasks, then a count per key. Exact up to 64-bit
-    hash collisions, which are negligible below billions of sentences.
+    ``entries`` is the output of :func:`update_sentence_index`, which already
+    holds one row per (key, sentence), so the count is exact. It is combined
+    on the map side: a key holding a third of all sentences costs one
+    partial count per task, never one task for the whole key.
     """
-    hashed = entries.select("index", F.xxhash64("sentence").alias("h")).distinct()
-    return hashed.groupBy("index").agg(F.count(F.lit(1)).cast("double").alias("distinct_estimate"))
-
-
-def approx_distinct_sentences(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct sentences per key; one sketch per key."""
-    return entries.groupBy("index").agg(
-        F.approx_count_distinct("sentence", rsd).cast("double").alias("distinct_estimate"))
+    return entries.groupBy("index").agg(F.count(F.lit(1)).cast("double").alias("distinct_estimate"))

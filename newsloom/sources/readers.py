@@ -71,27 +71,6 @@ def to_article_view(raw: DataFrame) -> DataFrame:
     )
 
 
-def to_raw_layout(view: DataFrame, debug_info: Column | None = None) -> DataFrame:
-    """Rename the working article view back to the store's layout.
-
-    ``debug_info`` supplies the original ``debugInfo`` struct when the caller
-    kept it; otherwise it is rebuilt from ``tags_json``.
-    """
-    if debug_info is None:
-        debug_info = F.when(F.col("tags_json").isNotNull(),
-                            F.struct(F.col("tags_json").alias("tags")))
-    return view.select(
-        F.col("id").alias("_id"),
-        F.col("created_ms").alias("gmtCreated"),
-        F.col("kind").alias("newsType"),
-        debug_info.alias("debugInfo"),
-        F.col("category_ids").alias("categoryIds"),
-        F.col("content"),
-        F.col("pubtime_ms").alias("pubtime"),
-        _items_to_raw(F.col("recommendations")).alias("recList"),
-    )
-
-
 def read_articles(spark: SparkSession, path: str, as_of_ms: int, lookback_ms: int,
                   fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Scan the store into one working row per id, created within the lookback.

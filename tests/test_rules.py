@@ -139,6 +139,7 @@ def test_mutual_demotion_and_fresh_edges(spark, scratch_dir):
 
 
 def test_tag_parsing_edges(spark):
+    # Malformed tag fields below are made up for the test.
     cases = {
         '[{"a":0.5},{"b":1,"c":"x"}]': ["a", "b", "c"],
         '[{"a":1},{"a":2}]': ["a"],
