@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.config import DEFAULT_AS_OF_MS, DEFAULTS, SHORT_LOOKBACK_MS, RecommendParams
-from newsloom.functions.articles import tag_list
+from newsloom.functions.articles import tag_list, utf16_length
 from newsloom.functions.hashing import bit_distance, parse_hex64
-from newsloom.operators import filters, fingerprints, pages, quality, ranking, store
+from newsloom.operators import duplicates, filters, fingerprints, pages, quality, ranking, store
 from newsloom.plans import backfill, recommend as plan, refresh, tag_index
 from newsloom.session import run_dir, shared_dir
 from newsloom.sources import schemas
@@ -417,6 +417,16 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.connected_components(edges)
 
 
+def cluster_demotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clustered article, whether it is its near-duplicate cluster's keeper
+    (the longest body) or one of the copies to demote."""
+    edges = fingerprints.hamming_join(_article_prints(spark, data_dir), 3)
+    clusters = fingerprints.connected_components(edges)
+    lengths = _raw(spark, data_dir).select(
+        F.col("_id").alias("id"), utf16_length(F.col("content")).alias("length")).dropDuplicates(["id"])
+    return duplicates.cluster_demotions(clusters, lengths)
+
+
 def page_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose visible text has SimHash fingerprints within three bits."""
     web = read_named(spark, data_dir, "web_pages")

@@ -39,3 +39,19 @@ def duplicate_pairs(pairs_with_lengths: DataFrame, above: float = 75.0) -> DataF
 def duplicate_losers(dup_pairs: DataFrame) -> DataFrame:
     """One row per article to demote."""
     return dup_pairs.select("loser_id").distinct()
+
+
+def cluster_demotions(clusters: DataFrame, lengths: DataFrame) -> DataFrame:
+    """``(id, cluster_id, size, length, kept)``: one row per clustered article.
+
+    Within each near-duplicate cluster the longest article (the smallest id
+    on a tie) is kept and every other member is to be demoted, so a cluster
+    of copies leaves exactly one visible article instead of demoting pairwise.
+    The keeper is chosen by a map-side-combined ``min_by`` per cluster, so a
+    huge cluster never lands whole in one task.
+    """
+    rows = clusters.join(lengths, "id")
+    keepers = rows.groupBy("cluster_id").agg(
+        F.min_by("id", F.struct(-F.col("length"), F.col("id"))).alias("keeper"))
+    return rows.join(keepers, "cluster_id").select(
+        "id", "cluster_id", "size", "length", (F.col("id") == F.col("keeper")).alias("kept"))

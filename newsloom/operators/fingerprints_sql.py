@@ -7,6 +7,8 @@ banded Spark join must reproduce.
 
 from __future__ import annotations
 
+from newsloom.plans.recommend_sql import UTF16_LEN
+
 TWO_64 = 18446744073709551616
 TWO_63 = 9223372036854775808
 
@@ -106,7 +108,7 @@ FROM doc_prints CROSS JOIN (SELECT unnest(range(4)) AS b) WHERE fingerprint IS N
 HAMMING_JOIN = _near("(SELECT newsId AS id, fingerprint FROM doc_prints "
                      "WHERE fingerprint IS NOT NULL)")
 
-DUPLICATE_CLUSTERS = ("WITH RECURSIVE " + _TERMS.format(docs=_DOCS) + ", " + _prints() + """,
+_CLUSTER_CTES = ("WITH RECURSIVE " + _TERMS.format(docs=_DOCS) + ", " + _prints() + """,
 edges AS (""" + _near("prints") + """),
 links AS (SELECT left_id AS src, right_id AS dst FROM edges
           UNION SELECT right_id, left_id FROM edges),
@@ -114,5 +116,18 @@ reach(id, other) AS (
   SELECT DISTINCT src, src FROM links
   UNION
   SELECT r.id, l.dst FROM reach r JOIN links l ON l.src = r.other),
-labels AS (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id)
-SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size FROM labels""")
+labels AS (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id),
+clusters AS (
+  SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size FROM labels)""")
+
+DUPLICATE_CLUSTERS = _CLUSTER_CTES + " SELECT id, cluster_id, size FROM clusters"
+
+CLUSTER_DEMOTIONS = _CLUSTER_CTES + """,
+lengths AS (
+  SELECT DISTINCT ON (_id) _id AS id, """ + UTF16_LEN.format(c="content") + """::INT AS length
+  FROM articles ORDER BY _id),
+ranked AS (
+  SELECT c.id, c.cluster_id, c.size, l.length,
+         row_number() OVER (PARTITION BY c.cluster_id ORDER BY l.length DESC, c.id) AS pos
+  FROM clusters c JOIN lengths l USING (id))
+SELECT id, cluster_id, size, length, pos = 1 AS kept FROM ranked"""

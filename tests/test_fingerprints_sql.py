@@ -22,6 +22,7 @@ CASES = {
     "fingerprint_bands": sql.FINGERPRINT_BANDS,
     "hamming_join": sql.HAMMING_JOIN,
     "duplicate_clusters": sql.DUPLICATE_CLUSTERS,
+    "cluster_demotions": sql.CLUSTER_DEMOTIONS,
 }
 
 
