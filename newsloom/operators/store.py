@@ -87,11 +87,13 @@ def replay_messages(store: DataFrame, requests: DataFrame) -> DataFrame:
     """Messages rebuilt from stored lists for the requested ids.
 
     Ids match exactly; a repeated request gives one message, and an id whose
-    stored list is null or empty gives none.
+    stored list is null or empty gives none. Copies of an id are collapsed
+    first (combined on the map side), so an id stored many times never sends
+    all its copies into one join task.
     """
     wanted = requests.select(F.col("newsId").alias("_id")).distinct()
-    found = (store.join(wanted, "_id", "left_semi").where(F.size("recList") > 0)
-             .select("_id", "recList").dropDuplicates(["_id"]))
+    found = (store.where(F.size("recList") > 0).select("_id", "recList")
+             .dropDuplicates(["_id"]).join(wanted, "_id", "left_semi"))
     return build_messages(found.select(F.col("_id").alias("anchor_id"),
                                        F.col("recList").alias("items")))
 
