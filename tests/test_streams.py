@@ -243,3 +243,23 @@ def test_near_duplicate_stream_on_sample_equals_brute_force(spark, request, fold
     got = {(r.arrival_id, r.match_id): r.distance
            for r in jobs.near_duplicate_stream(spark, data_dir).collect()}
     assert got == want
+
+
+def test_recommend_stream_skips_feed_batches_outside_the_lookback(spark, scratch_dir):
+    day = 24 * 60
+    store_rows = [article("S1", 40 * day, tags="abcx")]
+
+    def fed(offset, at_min, id_, tags):
+        arrived = T0 - 30 * day * MIN + at_min * MIN
+        return (offset, arrived, article(id_, (AS_OF - arrived) / MIN + 1, tags=tags))
+    feed_rows = [fed(1, 0, "G1", "abcd"), fed(2, 5, "G2", "abce"),
+                 fed(3, 20 * day, "G3", "abcf"), fed(4, 20 * day + 3, "G4", "abcg")]
+    spark.createDataFrame(store_rows, schemas.RAW_ARTICLE).write.parquet(f"{scratch_dir}/store")
+    want = brute_force(spark, store_rows, feed_rows)
+    assert ("G3", 1) in want and all(c not in ("G1", "G2") for c, _ in
+                                     [want[k] for k in want if k[0] in ("G3", "G4")])
+    write_feed_files(spark, f"{scratch_dir}/feed", feed_rows, 2)
+    out = stream.run_recommend_stream(spark, f"{scratch_dir}/store", f"{scratch_dir}/feed",
+                                      f"{scratch_dir}/w", feed_pattern="*.parquet",
+                                      max_files_per_trigger=1)
+    assert _as_dict(out) == want
