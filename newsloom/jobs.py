@@ -21,7 +21,7 @@ from newsloom.functions.articles import tag_list, utf16_length
 from newsloom.functions.hashing import bit_distance, parse_hex64
 from newsloom.operators import duplicates, filters, fingerprints, pages, quality, ranking, store
 from newsloom.plans import backfill, recommend as plan, refresh, tag_index
-from newsloom.session import run_dir, shared_dir
+from newsloom.session import run_dir
 from newsloom.sources import schemas
 from newsloom.sources.readers import read_articles as scan_articles
 from newsloom.sources.readers import read_named, table_path, to_article_view
@@ -412,7 +412,6 @@ def verify_supplied_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate clusters: components of the article near-duplicate links."""
-    shared_dir(spark)
     edges = fingerprints.hamming_join(_article_prints(spark, data_dir), 3)
     return fingerprints.connected_components(edges)
 

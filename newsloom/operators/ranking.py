@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.articles import set_score
+from newsloom.session import shared_dir
 
 _CANDIDATE = "struct<rank:int,candidate_id:string,score:double,tags:array<string>>"
 
@@ -19,6 +20,7 @@ def ranked_pairs(pairs: DataFrame, categories: DataFrame) -> DataFrame:
     sorted partition, and a per-partition row count (one row per partition)
     gives every partition its starting offset.
     """
+    shared_dir(pairs.sparkSession)
     cats = categories.select(F.col("id").alias("candidate_id"),
                              F.col("category_ids").alias("candidate_categories"))
     order = [F.desc("score"), F.asc("anchor_id"), F.asc("candidate_id")]
