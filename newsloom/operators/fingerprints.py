@@ -11,6 +11,7 @@ followed by an exact distance test.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,12 +81,32 @@ def fingerprint_bands(prints: DataFrame, max_distance: int = 3) -> DataFrame:
         "id", F.posexplode(band_values(F.col("fingerprint"), max_distance)).alias("band", "value"))
 
 
-def first_equal_band(xor: F.Column, max_distance: int) -> F.Column:
-    """Index of the lowest band in which two values agree, given their XOR."""
-    checks = []
-    for i, (offset, bits) in enumerate(band_layout(max_distance)):
-        mask = F.lit((1 << bits) - 1).cast("bigint") if bits < 64 else F.lit(-1).cast("bigint")
-        checks.append(F.when(F.shiftrightunsigned(xor, offset).bitwiseAND(mask) == 0, F.lit(i)))
+def block_masks(max_distance: int) -> list[int]:
+    """64-bit masks (as signed longs) of the lookup keys of the Hamming join.
+
+    The 64 bits are cut into ``n = 2 * max_distance`` blocks (one block when
+    the distance is 0), and each key keeps ``n - max_distance`` of them. Two
+    values at most ``max_distance`` bits apart differ in at most that many
+    blocks, so they agree on every block of at least one key (pigeonhole),
+    while each key spans about half the bits: buckets stay small even for
+    billions of fingerprints, unlike keys of a single 16-bit band.
+    """
+    n = 2 * max_distance if max_distance > 0 else 1
+    blocks = band_layout(n - 1)
+    masks = []
+    for chosen in combinations(range(n), n - max_distance):
+        m = 0
+        for b in chosen:
+            offset, bits = blocks[b]
+            m |= ((1 << bits) - 1) << offset
+        masks.append(m - (1 << 64) if m >= 1 << 63 else m)
+    return masks
+
+
+def first_matching_key(xor: F.Column, masks: list[int]) -> F.Column:
+    """Index of the first key on which two values agree, given their XOR."""
+    checks = [F.when(xor.bitwiseAND(F.lit(m).cast("bigint")) == 0, F.lit(i))
+              for i, m in enumerate(masks)]
     return F.least(*checks) if len(checks) > 1 else checks[0]
 
 
@@ -94,9 +115,9 @@ def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     ``max_distance`` bits, as ``(left_id, right_id, distance)``, left < right.
 
     Equal fingerprints are paired directly on the value. Distinct values are
-    joined on (band, value) once per value, however many ids share it; a
-    pair is kept only from the lowest band on which it agrees, so no
-    ``distinct`` shuffle is needed afterwards.
+    joined on (key, masked value) for the keys of :func:`block_masks`, once
+    per value however many ids share it; a pair is kept only from the first
+    key on which it agrees, so no ``distinct`` shuffle is needed afterwards.
 
     The fingerprints are read several times below, so they are checkpointed
     once into the session's shared folder: the (usually expensive) plan that
@@ -106,15 +127,16 @@ def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     shared_dir(prints.sparkSession)
     p = (prints.where(F.col("fingerprint").isNotNull())
          .select("id", F.col("fingerprint").alias("fp")).checkpoint(eager=True))
+    masks = block_masks(max_distance)
     values = p.select("fp").distinct()
-    banded = values.select("fp", F.posexplode(band_values(F.col("fp"), max_distance))
-                           .alias("band", "value"))
-    left = banded.select(F.col("fp").alias("fp_l"), "band", "value")
-    right = banded.select(F.col("fp").alias("fp_r"), "band", "value")
+    keyed = values.select("fp", F.posexplode(F.array(*[
+        F.col("fp").bitwiseAND(F.lit(m).cast("bigint")) for m in masks])).alias("key", "value"))
+    left = keyed.select(F.col("fp").alias("fp_l"), "key", "value")
+    right = keyed.select(F.col("fp").alias("fp_r"), "key", "value")
     xor = F.col("fp_l").bitwiseXOR(F.col("fp_r"))
-    near_values = (left.join(right, ["band", "value"])
+    near_values = (left.join(right, ["key", "value"])
                    .where(F.col("fp_l") < F.col("fp_r"))
-                   .where(F.col("band") == first_equal_band(xor, max_distance))
+                   .where(F.col("key") == first_matching_key(xor, masks))
                    .select("fp_l", "fp_r", bit_distance(F.col("fp_l"), F.col("fp_r")).alias("distance"))
                    .where(F.col("distance") <= max_distance))
     ids_l = p.select(F.col("id").alias("id_l"), F.col("fp").alias("fp_l"))

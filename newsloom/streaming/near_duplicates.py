@@ -1,10 +1,10 @@
 """Near-duplicate flags for articles arriving on the feed.
 
-A band index of seen fingerprints (16-bit bands of the content SimHash) is
-kept as a batch-partitioned table: the store's articles first, then each
-batch's first deliveries. Each batch joins its new fingerprints with the
-index and with its own earlier arrivals on (band, value), and keeps pairs
-within three bits. Matches therefore never depend on batch boundaries.
+A key index of seen fingerprints (the content SimHash under the masks of
+the Hamming join's lookup keys) is kept as a batch-partitioned table: the
+store's articles first, then each batch's first deliveries. Each batch joins
+its new fingerprints with the index and with its own earlier arrivals on
+(key, masked value), and keeps pairs within three bits. Matches therefore never depend on batch boundaries.
 """
 
 from __future__ import annotations
@@ -12,20 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.hashing import band_values, bit_distance
+from newsloom.functions.hashing import bit_distance
 from newsloom.operators import fingerprints, store
 from newsloom.sources.readers import read_raw_articles
 from newsloom.streaming import state
 
-BANDS = "id string, first_offset bigint, fp bigint, band int, value int"
+BANDS = "id string, first_offset bigint, fp bigint, band int, value bigint"
 MATCHES = "arrival_id string, match_id string, distance int"
 _STORE_BATCH = -1
 
 
 def _banded(prints: DataFrame, max_distance: int) -> DataFrame:
+    """One index row per (article, key): the fingerprint under each key mask."""
+    masks = fingerprints.block_masks(max_distance)
+    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")) for m in masks])
     return prints.select("id", "first_offset", F.col("fingerprint").alias("fp"),
-                         F.posexplode(band_values(F.col("fingerprint"), max_distance))
-                         .alias("band", "value")).withColumn("band", F.col("band").cast("int"))
+                         F.posexplode(keys).alias("band", "value")) \
+        .withColumn("band", F.col("band").cast("int"))
 
 
 def _prints(docs: DataFrame) -> DataFrame:
@@ -61,7 +64,8 @@ class NearDuplicateBatch:
         matches = (a.join(older, ["band", "value"])
                    .where(F.col("arrival_id") != F.col("match_id"))
                    .where(F.col("m_off").isNull() | (F.col("m_off") < F.col("a_off")))
-                   .where(F.col("band") == fingerprints.first_equal_band(xor, d))
+                   .where(F.col("band") == fingerprints.first_matching_key(
+                       xor, fingerprints.block_masks(d)))
                    .select("arrival_id", "match_id",
                            bit_distance(F.col("a_fp"), F.col("m_fp")).alias("distance"))
                    .where(F.col("distance") <= d))
