@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.llm import contamination, repetition
+from newsloom.llm import similar_texts as similarity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,8 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that stand in a benchmark passage."""
     return contamination.benchmark_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of similar texts it belongs to."""
+    return similarity.similar_texts(table(spark, data_dir, "documents"))
