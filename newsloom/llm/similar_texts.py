@@ -8,13 +8,18 @@ shingles meets the other set in at least three of the merged short lists, and
 chance repeats hardly ever do. For each pair that does, binary search in the
 other set's sorted shingles gives the exact overlap.
 
+Only meetings at places that leave room for T shared shingles count, with T
+worked out from both sizes: x's shingle at place p (short lists first) is
+followed by n - p - 1 others.
+
 Any common order of the shingles gives right results, so list lengths need
 not be exact: they come from repeats within stretches of the corpus, which
 brings out the long lists that must not be merged.
 
 Texts with equal sets are one class and are compared once. Within a list,
-all classes are first paired with its smallest member only; what that links
-needs no further comparison among itself, and only classes that are still
+all classes are first paired with one member only, the one with the fewest
+shingles that are rarer, so the most typical of a group of near copies. What
+that links needs no further comparison among itself, and only classes that are still
 apart are paired. Large groups of near copies thus cost a number of pairs in
 proportion to their size.
 """
@@ -103,7 +108,7 @@ def _long_lists(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _short_lists(docs: DataFrame, long_lists: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``(shingle, set_id, size)`` for the shortest lists of each set."""
+    """``(shingle, set_id, size, place)`` for the shortest lists of each set."""
     shared = docs.sparkSession.sparkContext.broadcast(long_lists)
 
     def run(batches):
@@ -131,9 +136,11 @@ def _short_lists(docs: DataFrame, long_lists: tuple[np.ndarray, np.ndarray]) ->
             if ids:
                 each = [len(c) for c in chosen]
                 yield arrow_batch([np.concatenate(chosen).view(np.int64), np.repeat(np.array(ids, np.int64), each),
-                                   np.repeat(np.array(sizes, np.int64), each)], ["shingle", "set_id", "size"])
+                                   np.repeat(np.array(sizes, np.int64), each),
+                                   np.concatenate([np.arange(n) for n in each])],
+                                  ["shingle", "set_id", "size", "place"])
 
-    return docs.mapInArrow(run, "shingle long, set_id long, size long")
+    return docs.mapInArrow(run, "shingle long, set_id long, size long, place long")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -178,42 +185,57 @@ def _similar(pairs: DataFrame, docs: DataFrame, keys: DataFrame, name: str) -> D
     return stored(joined.select("a", "b", "left", "right").mapInArrow(run, "a long, b long"), name)
 
 
+#: The least number of shingles that similar sets of these sizes share, and
+#: whether a meeting leaves room for them.
+_NEEDED = f"ceil({PERCENT} * (size_a + size_b) / {100 + PERCENT})"
+_ROOM = f"least(size_a - place_a, size_b - place_b) + {MEETINGS} > {_NEEDED}"
+
+
+def _side(member: str, side: str) -> list[F.Column]:
+    return [F.col(f"{member}set_id").alias(side)] + [
+        F.col(f"{member}{name}").alias(f"{name}_{side}") for name in ("size", "place")]
+
+
 def _met(pairs: DataFrame) -> DataFrame:
-    """Pairs of near sizes that meet in enough short lists."""
-    near = F.expr(f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
-    return pairs.where(near).groupBy("a", "b").count().where(F.col("count") >= MEETINGS).select("a", "b")
+    """Pairs that meet often enough."""
+    return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
+            .where(F.col("count") >= MEETINGS).select("a", "b"))
+
+
+def _heads(links: DataFrame) -> DataFrame:
+    """``(set_id, head)``: the most linked class among each class and its direct neighbours."""
+    ends = links.select(F.explode(F.expr("array(struct(a as set_id, b as other), struct(b, a))")).alias("end")).select("end.*")
+    counted = ends.groupBy("set_id").agg(F.count("other").alias("links"))
+    near = ends.join(counted.withColumnRenamed("set_id", "other"), "other").select("set_id", "other", "links")
+    own = counted.select("set_id", F.col("set_id").alias("other"), "links")
+    return near.unionByName(own).groupBy("set_id").agg(F.max_by("other", F.struct("links", "other")).alias("head"))
 
 
 def similar_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     """``(set_id, group_id)`` of each class of equal sets that is similar to another."""
     keys = described.where("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
     short = stored(_short_lists(docs, _long_lists(described)), "short-lists")
-    shared = (short.groupBy("shingle").agg(F.min(F.struct("set_id", "size")).alias("first"),
-                                           F.max("set_id").alias("last"))
-              .where("first.set_id < last").select("shingle", "first"))
+    shared = (short.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("greatest"))
+              .where("least < greatest").select("shingle"))
     lists = stored(short.join(broadcast_if_small(stored(shared, "shared-shingles")), "shingle").distinct(), "lists")
 
-    to_first = lists.where("set_id != first.set_id").select(
-        F.col("first.set_id").alias("a"), F.col("first.size").alias("size_a"),
-        F.col("set_id").alias("b"), F.col("size").alias("size_b"))
-    linked = _similar(stored(_met(to_first), "first-pairs"), docs, keys, "first-links")
+    typical = lists.groupBy("shingle").agg(F.min(F.struct("place", "set_id", "size")).alias("head"))
+    to_head = (lists.join(typical, "shingle").where("set_id != head.set_id")
+               .select(*_side("head.", "a"), *_side("", "b")).where(_ROOM))
+    linked = _similar(stored(_met(to_head), "head-pairs"), docs, keys, "head-links")
 
-    # Classes under one head are known to be connected; in each list, all that
-    # are not under its most frequent head are compared with the rest.
-    heads = linked.groupBy(F.col("b").alias("set_id")).agg(F.min("a").alias("head"))
-    headed = stored(lists.drop("first").join(heads, "set_id", "left")
-                    .withColumn("head", F.coalesce("head", "set_id")), "headed-lists")
+    # Classes linked to one head are known to be connected. In each list, those
+    # that are not under its most frequent head are compared with the rest.
+    headed = stored(lists.join(_heads(linked), "set_id", "left").withColumn("head", F.coalesce("head", "set_id")),
+                    "headed-lists")
     main = (headed.groupBy("shingle", "head").count().groupBy("shingle")
             .agg(F.max_by("head", F.struct("count", "head")).alias("main"), F.count("head").alias("heads"))
             .where("heads > 1").select("shingle", "main"))
     open_lists = headed.join(main, "shingle")
-    left = open_lists.where("head != main").select(
-        "shingle", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("head").alias("head_a"))
-    right = open_lists.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("size_b"),
-                              F.col("head").alias("head_b"), "main")
-    apart = left.join(right, "shingle").where("head_a != head_b and (head_b = main or a < b)")
-    ordered = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "size_a", "size_b")
-    more = _similar(stored(_met(ordered), "open-pairs"), docs, keys, "open-links")
+    left = open_lists.where("head != main").select("shingle", *_side("", "a"), F.col("head").alias("head_a"))
+    right = open_lists.select("shingle", *_side("", "b"), F.col("head").alias("head_b"), "main")
+    apart = left.join(right, "shingle").where(f"head_a != head_b and (head_b = main or a < b) and {_ROOM}")
+    more = _similar(stored(_met(apart), "open-pairs"), docs, keys, "open-links")
 
     links = linked.unionByName(more).select(F.col("a").alias("left_id"), F.col("b").alias("right_id"))
     return connected_components(links).select(F.col("id").alias("set_id"), F.col("cluster_id").alias("group_id"))
