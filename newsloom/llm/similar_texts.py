@@ -204,7 +204,7 @@ def _met(pairs: DataFrame) -> DataFrame:
 
 def _heads(links: DataFrame) -> DataFrame:
     """``(set_id, head)``: the most linked class among each class and its direct neighbours."""
-    ends = links.select(F.explode(F.expr("array(struct(a as set_id, b as other), struct(b, a))")).alias("end")).select("end.*")
+    ends = links.toDF("set_id", "other").unionAll(links.select("b", "a"))
     counted = ends.groupBy("set_id").agg(F.count("other").alias("links"))
     near = ends.join(counted.withColumnRenamed("set_id", "other"), "other").select("set_id", "other", "links")
     own = counted.select("set_id", F.col("set_id").alias("other"), "links")
