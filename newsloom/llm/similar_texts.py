@@ -2,9 +2,9 @@
 
 Two sets of n and m shingles with Jaccard similarity t or more share at least
 T = t * max(n, m) shingles. As in DivideSkip, each set's shingles are divided
-by the length of their inverted lists: the n - T + 3 shingles with the
+by the length of their inverted lists: the n - T + 2 shingles with the
 shortest lists are merged, the others are only probed. Whoever shares T
-shingles meets the other set in at least three of the merged short lists, and
+shingles meets the other set in at least two of the merged short lists, and
 chance repeats hardly ever do. For each pair that does, binary search in the
 other set's sorted shingles gives the exact overlap.
 
@@ -38,7 +38,7 @@ from newsloom.operators.fingerprints import connected_components
 SHINGLE = 4
 PERCENT = 85
 #: Short lists in which a similar pair meets at least.
-MEETINGS = 3
+MEETINGS = 2
 #: Smaller sets can only be similar to equal ones: 5 of 6 shingles are under 85%.
 SMALLEST = 6
 #: Shingles counted together when looking for long lists, and list lengths kept.
@@ -217,7 +217,8 @@ def similar_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     short = stored(_short_lists(docs, _long_lists(described)), "short-lists")
     shared = (short.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("greatest"))
               .where("least < greatest").select("shingle"))
-    lists = stored(short.join(broadcast_if_small(stored(shared, "shared-shingles")), "shingle").distinct(), "lists")
+    # The shared shingles grow with the corpus, so this is a shuffle join at any size.
+    lists = stored(short.join(shared.hint("merge"), "shingle").distinct(), "lists")
 
     typical = lists.groupBy("shingle").agg(F.min(F.struct("place", "set_id", "size")).alias("head"))
     to_head = (lists.join(typical, "shingle").where("set_id != head.set_id")
