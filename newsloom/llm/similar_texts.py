@@ -268,3 +268,22 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     named = stored(grouped.join(least, "group_id").select("set_id", "component_id"), "components")
     return texts.join(broadcast_if_small(named), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document left of each group of similar texts.
+
+    The one with the smallest id stays. Documents without words all stay.
+    """
+    row = "_similar_row"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = similar_texts(numbered, id_col=row)
+    # Row numbers follow the input; the id decides, then the number.
+    order = numbered.select(F.col(row).alias("row"), "doc_id").join(
+        groups.withColumnRenamed("doc_id", "row").where("n_shingles > 0"), "row")
+    extra = order.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("kept"),
+        F.count(F.lit(1)).alias("members")).where("members > 1").select("component_id", "kept.row")
+    dropped = stored(groups.join(broadcast_if_small(stored(extra, "kept")), "component_id")
+                     .where("doc_id != row").select(F.col("doc_id").alias(row)), "dropped")
+    return numbered.join(broadcast_if_small(dropped), row, "left_anti").select(*docs.columns)

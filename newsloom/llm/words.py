@@ -171,3 +171,9 @@ def map_slices(docs: DataFrame, keep: list[str], text: str, make: Callable, sche
 
 def arrow_batch(columns: list, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+
+def with_plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named ``c0``, ``c1``, ... and the new name of each old one."""
+    names = {name: f"c{k}" for k, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
