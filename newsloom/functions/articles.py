@@ -18,10 +18,12 @@ def tag_list(tags_json: Column) -> Column:
     is not JSON, a bare object, or an array holding anything but objects gives
     null, so such an article pairs with nothing.
     """
-    # The JSON reader stops after the first complete value, so text after
-    # the closing bracket is rejected here.
-    whole = tags_json.rlike("\\][ \\t\\r\\n]*$")
-    parsed = F.when(whole, F.from_json(tags_json, TAG_LIST_TYPE))
+    # The JSON reader stops after the first complete value. Text after it would
+    # break the field up inside an object or add to an enclosing array.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    inside = F.from_json(F.concat(F.lit('{"v":'), tags_json, F.lit("}")), f"v {TAG_LIST_TYPE}", strict)["v"]
+    alone = F.from_json(F.concat(F.lit("["), tags_json, F.lit("]")), f"array<{TAG_LIST_TYPE}>", strict)
+    parsed = F.when(F.size(alone) == 1, inside)
     # flatten() is null as soon as one element (a JSON null) is null.
     return F.array_sort(F.array_distinct(F.flatten(F.transform(parsed, F.map_keys))))
 

@@ -54,15 +54,17 @@ def rewrite_tag(html: Column, tag: str = "img", attr: str = "src",
     A tag needs white space after its name, so ``<img>`` stays.
     """
     tag_re = "<\\s*" + quote_regex(tag) + "\\s+"
-    with_attr = tag_re + "([^>]*?)" + quote_regex(attr) + '="([^"]+)"[^>]*>'
-    rewritten = F.regexp_replace(
-        html, with_attr, "$1" + quote_replacement(start) + "$2" + quote_replacement(end))
-    return F.regexp_replace(rewritten, tag_re + "[^>]*>", "")
+    # One pass over the tags, so that rewritten text is not read again: the value
+    # is set between two marks, which stay empty for a tag without the attribute.
+    either = tag_re + "(?:([^>]*?)" + quote_regex(attr) + '="([^">]+)"[^>]*|[^>]*)>'
+    marked = F.regexp_replace(html, either, "$1\u0001$2\u0002")
+    return F.regexp_replace(F.regexp_replace(marked, "\u0001\u0002", ""), "\u0001([^\u0001\u0002]+)\u0002",
+                            quote_replacement(start) + "$1" + quote_replacement(end))
 
 
 def image_source_list(html: Column, tag: str = "img", attr: str = "src") -> Column:
     """The first double-quoted ``attr`` value of each ``tag`` element, in page order."""
-    pattern = "<\\s*" + quote_regex(tag) + "\\s+[^>]*?" + quote_regex(attr) + '="([^"]+)"[^>]*>'
+    pattern = "<\\s*" + quote_regex(tag) + "\\s+[^>]*?" + quote_regex(attr) + '="([^">]+)"[^>]*>'
     return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 

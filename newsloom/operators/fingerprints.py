@@ -153,7 +153,7 @@ def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return across.unionByName(same)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, cluster_id, size)`` for every id on an edge ``(left_id, right_id)``.
 
     ``cluster_id`` is the smallest id of the component. Min-label propagation
@@ -169,7 +169,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 10_000) -> Data
     both = both.checkpoint(eager=True)
     labels = (both.select(F.col("src").alias("id"))
               .distinct().withColumn("label", F.col("id"))).checkpoint(eager=True)
-    for _ in range(max_iterations):
+    while True:
         sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label")
         stepped = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
@@ -182,8 +182,6 @@ def connected_components(edges: DataFrame, max_iterations: int = 10_000) -> Data
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_iterations} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "size")
 

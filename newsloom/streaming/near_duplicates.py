@@ -68,7 +68,9 @@ class NearDuplicateBatch:
                        xor, fingerprints.block_masks(d)))
                    .select("arrival_id", "match_id",
                            bit_distance(F.col("a_fp"), F.col("m_fp")).alias("distance"))
-                   .where(F.col("distance") <= d))
+                   .where(F.col("distance") <= d)
+                   # An id in both store and feed is indexed with either text.
+                   .groupBy("arrival_id", "match_id").agg(F.min("distance").alias("distance")))
         state.write_batch(matches, f"{w}/matches", batch_id)
 
 
