@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.session import run_dir
@@ -11,6 +14,28 @@ from newsloom.session import run_dir
 BROADCAST_ROWS = 500_000
 
 
+_watchers: list[list[str]] = []
+
+
+@contextmanager
+def tables_made() -> Iterator[list[str]]:
+    """Collects the folders that :func:`stored` makes meanwhile."""
+    made: list[str] = []
+    _watchers.append(made)
+    try:
+        yield made
+    finally:
+        _watchers.pop()
+
+
+def remove_tables(spark: SparkSession, made: list[str]) -> None:
+    """Remove work tables collected by :func:`tables_made`, once nothing reads them any more."""
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    made.clear()
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the cluster's shared work folder and read it back.
 
@@ -18,6 +43,8 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     executor costs only the tasks that it ran.
     """
     path = run_dir(frame.sparkSession, name)
+    for made in _watchers:
+        made.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
