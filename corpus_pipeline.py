@@ -2,11 +2,15 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; ``run``
 writes every stage's result to the shared work folder before the next begins,
-so a stage that fails can be repeated from its input.
+so a stage that fails can be repeated from its input. A stage's own work
+tables are removed when the next one begins; by then its result is written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +20,27 @@ from newsloom.llm.mixing import mixed_documents
 from newsloom.llm.quality import quality
 from newsloom.llm.shards import shuffled
 from newsloom.llm.similar_texts import one_of_each
-from newsloom.llm.tables import stored
+from newsloom.llm.tables import remove_tables, stored, tables_made
 from newsloom.llm.words import with_plain_names
 
 
+_work_tables: list[str] = []
+
+
+def stage(function: Callable) -> Callable:
+    """Removes the work tables of the stage before and notes those of this one."""
+    @wraps(function)
+    def begin(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        remove_tables(spark, _work_tables)
+        with tables_made() as made:
+            result = function(spark, docs, data_dir)
+        _work_tables.extend(made)
+        return result
+
+    return begin
+
+
+@stage
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     plain, names = with_plain_names(docs)
@@ -27,11 +48,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return rated.where("predicted = 1").select(*names.values()).toDF(*docs.columns)
 
 
+@stage
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of similar texts."""
     return one_of_each(docs)
 
 
+@stage
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in a benchmark passage."""
     plain, names = with_plain_names(docs)
@@ -39,11 +62,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return found.where("not contaminated").select(*names.values()).toDF(*docs.columns)
 
 
+@stage
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources come near their target weights."""
     return mixed_documents(docs)
 
 
+@stage
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their ``shard`` and ``slot``."""
     return shuffled(docs, [F.col("doc_id"), F.xxhash64("text", "source", "lang")])
@@ -61,6 +86,6 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over ``documents.parquet`` in ``data_dir``."""
     docs = table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    for name, step in STAGES:
+        docs = stored(step(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
