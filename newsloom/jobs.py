@@ -235,18 +235,22 @@ def write_scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages rebuilt from stored lists for the requested ids."""
-    return store.replay_messages(_raw(spark, data_dir), read_named(spark, data_dir, "replay_ids"))
+    """Messages rebuilt from stored lists for the requested ids, sent to a message folder."""
+    messages = store.replay_messages(_raw(spark, data_dir), read_named(spark, data_dir, "replay_ids"))
+    out = run_dir(spark, "replayed_messages")
+    write_table(messages, out, fmt="json")
+    return spark.read.schema("key string, value string").json(out)
 
 
-def merge_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_arrivals(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The store after applying the feed: newest delivery wins, lists kept.
 
     The feed is read as a stream with a checkpoint, so a stopped merge
-    resumes after the last merged delivery; each batch writes a snapshot.
+    resumes after the last merged delivery when it is given the same ``work``
+    folder again (by default a fresh one); each batch writes a snapshot.
     """
     from newsloom.streaming import merge
-    work = run_dir(spark, "merge_arrivals")
+    work = work or run_dir(spark, "merge_arrivals")
     return merge.run_merge_stream(spark, table_path(data_dir, "articles"), data_dir, work,
                                   feed_pattern="arrivals.parquet")
 
@@ -412,15 +416,13 @@ def verify_supplied_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate clusters: components of the article near-duplicate links."""
-    edges = fingerprints.hamming_join(_article_prints(spark, data_dir), 3)
-    return fingerprints.connected_components(edges)
+    return fingerprints.duplicate_clusters(_article_prints(spark, data_dir), 3)
 
 
 def cluster_demotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clustered article, whether it is its near-duplicate cluster's keeper
     (the longest body) or one of the copies to demote."""
-    edges = fingerprints.hamming_join(_article_prints(spark, data_dir), 3)
-    clusters = fingerprints.connected_components(edges)
+    clusters = fingerprints.duplicate_clusters(_article_prints(spark, data_dir), 3)
     lengths = _raw(spark, data_dir).select(
         F.col("_id").alias("id"), utf16_length(F.col("content")).alias("length")).dropDuplicates(["id"])
     return duplicates.cluster_demotions(clusters, lengths)

@@ -110,35 +110,43 @@ def first_matching_key(xor: F.Column, masks: list[int]) -> F.Column:
     return F.least(*checks) if len(checks) > 1 else checks[0]
 
 
-def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
-    """Every unordered pair of ids whose fingerprints differ in at most
-    ``max_distance`` bits, as ``(left_id, right_id, distance)``, left < right.
+def _checkpointed(prints: DataFrame) -> DataFrame:
+    """``(id, fp)`` of the non-null fingerprints, checkpointed.
 
-    Equal fingerprints are paired directly on the value. Distinct values are
-    joined on (key, masked value) for the keys of :func:`block_masks`, once
-    per value however many ids share it; a pair is kept only from the first
-    key on which it agrees, so no ``distinct`` shuffle is needed afterwards.
-
-    The fingerprints are read several times below, so they are checkpointed
-    once into the session's shared folder: the (usually expensive) plan that
-    produced them runs once, and a lost executor re-reads files instead of
-    recomputing it.
+    They are read several times, so the (usually expensive) plan that produced
+    them runs once, and a lost executor re-reads files instead of recomputing it.
     """
     shared_dir(prints.sparkSession)
-    p = (prints.where(F.col("fingerprint").isNotNull())
-         .select("id", F.col("fingerprint").alias("fp")).checkpoint(eager=True))
+    return (prints.where(F.col("fingerprint").isNotNull())
+            .select("id", F.col("fingerprint").alias("fp")).checkpoint(eager=True))
+
+
+def _near_values(values: DataFrame, max_distance: int) -> DataFrame:
+    """``(fp_l, fp_r, distance)``: distinct values of ``fp`` at most ``max_distance`` bits apart."""
     masks = block_masks(max_distance)
-    values = p.select("fp").distinct()
     keyed = values.select("fp", F.posexplode(F.array(*[
         F.col("fp").bitwiseAND(F.lit(m).cast("bigint")) for m in masks])).alias("key", "value"))
     left = keyed.select(F.col("fp").alias("fp_l"), "key", "value")
     right = keyed.select(F.col("fp").alias("fp_r"), "key", "value")
     xor = F.col("fp_l").bitwiseXOR(F.col("fp_r"))
-    near_values = (left.join(right, ["key", "value"])
-                   .where(F.col("fp_l") < F.col("fp_r"))
-                   .where(F.col("key") == first_matching_key(xor, masks))
-                   .select("fp_l", "fp_r", bit_distance(F.col("fp_l"), F.col("fp_r")).alias("distance"))
-                   .where(F.col("distance") <= max_distance))
+    return (left.join(right, ["key", "value"])
+            .where(F.col("fp_l") < F.col("fp_r"))
+            .where(F.col("key") == first_matching_key(xor, masks))
+            .select("fp_l", "fp_r", bit_distance(F.col("fp_l"), F.col("fp_r")).alias("distance"))
+            .where(F.col("distance") <= max_distance))
+
+
+def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
+    """Every unordered pair of ids whose fingerprints differ in at most
+    ``max_distance`` bits, as ``(left_id, right_id, distance)``, left < right.
+
+    Equal fingerprints are paired directly on the value. Distinct values are
+    joined on (key, masked value) for the keys of :func:`block_masks`, once
+    per value however many ids share it; a pair is kept only from the first
+    key on which it agrees, so no ``distinct`` shuffle is needed afterwards.
+    """
+    p = _checkpointed(prints)
+    near_values = _near_values(p.select("fp").distinct(), max_distance)
     ids_l = p.select(F.col("id").alias("id_l"), F.col("fp").alias("fp_l"))
     ids_r = p.select(F.col("id").alias("id_r"), F.col("fp").alias("fp_r"))
     across = near_values.join(ids_l, "fp_l").join(ids_r, "fp_r").select(
@@ -186,6 +194,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "size")
 
 
+def duplicate_clusters(prints: DataFrame, max_distance: int = 3) -> DataFrame:
+    """``(id, cluster_id, size)`` for every id with a near-duplicate, directly or through others.
+
+    ``prints`` holds one row per id. Distinct fingerprint values are clustered
+    and the ids joined back, so copies make no pairs. ``cluster_id`` is the
+    smallest id of the cluster.
+    """
+    p = _checkpointed(prints)
+    links = _near_values(p.select("fp").distinct(), max_distance).select(
+        F.col("fp_l").alias("left_id"), F.col("fp_r").alias("right_id"))
+    groups = connected_components(links).select(F.col("id").alias("fp"), F.col("cluster_id").alias("group"))
+    members = p.join(groups, "fp", "left").select("id", F.coalesce("group", "fp").alias("group"))
+    clusters = members.groupBy("group").agg(
+        F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    return members.join(clusters, "group").select("id", "cluster_id", "size")
+
+
 def load_stop_words(words: DataFrame) -> DataFrame:
     """The distinct stop words exactly as stored (untrimmed, case-sensitive)."""
     return words.select("word").distinct()

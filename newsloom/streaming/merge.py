@@ -5,7 +5,8 @@ writes the result as the snapshot of that batch (a partition named by the
 batch id). The stream's checkpoint records which feed files were merged, so
 a restarted job continues after the last merged delivery; a replayed batch
 rewrites only its own snapshot from the same earlier one, so the outcome is
-unchanged.
+unchanged. The offset merged for each id is kept too: an older delivery in a
+later file changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from newsloom.sources import schemas
 from newsloom.sources.readers import read_raw_articles
 from newsloom.streaming import state
 
+OFFSETS = "_id string, offset bigint"
+
 
 class MergeBatch:
     """``foreachBatch`` handler: newest delivery of each id wins, stored lists kept."""
@@ -35,7 +38,12 @@ class MergeBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = store.merge_arrivals(self.latest_before(spark, batch_id), batch)
+        done = (state.before(spark, f"{self.work}/offsets", OFFSETS, batch_id)
+                .groupBy("_id").agg(F.max("offset").alias("merged")))
+        newer = (store.latest_deliveries(batch).join(done, "_id", "left")
+                 .where(F.col("merged").isNull() | (F.col("offset") > F.col("merged"))))
+        state.write_batch(newer.select("_id", "offset"), f"{self.work}/offsets", batch_id)
+        merged = store.merge_arrivals(self.latest_before(spark, batch_id), newer.drop("merged"))
         state.write_batch(merged.select(*schemas.RAW_ARTICLE_COLUMNS), f"{self.work}/store",
                           batch_id)
 

@@ -111,8 +111,10 @@ def test_recommend_stream_equals_arrival_by_arrival(spark, scratch_dir):
     again = stream.run_recommend_stream(spark, f"{scratch_dir}/store", f"{scratch_dir}/feed_split",
                                         f"{scratch_dir}/w2", feed_pattern="*.parquet")
     assert again.count() == len(want)
-    table = stream.stored_articles(spark, f"{scratch_dir}/store", f"{scratch_dir}/w2")
-    lists = {r["_id"]: [i.newsId for i in r.recList] for r in table.collect() if r.recList}
+    table = spark.read.parquet(f"{scratch_dir}/w2/articles").collect()
+    assert sorted(r["_id"] for r in table) == sorted({r[0] for r in store} | {r[2][0] for r in feed_rows})
+    lists = {r["_id"]: [i.newsId for i in r.recList] for r in table if r.recList}
+    assert set(lists) == {a for a, _ in want}
     assert lists["F1"] == [want[("F1", k)][0] for k in sorted(k for a, k in want if a == "F1")]
 
 
@@ -178,6 +180,28 @@ def test_merge_stream_equals_batch_merge(spark, scratch_dir):
     assert {r["_id"]: r.recList for r in got.collect()}["F3"][0].newsId == "S1"
 
 
+def test_merge_keeps_the_newest_delivery_across_files(spark, scratch_dir):
+    from newsloom.streaming import merge
+    spark.createDataFrame([article("A", tags="a")], schemas.RAW_ARTICLE).write.parquet(f"{scratch_dir}/store")
+    late_copy = [(9, T0, article("A", content="newest")), (3, T0, article("A", content="older")),
+                 (4, T0, article("B", content="only"))]
+    write_feed_files(spark, f"{scratch_dir}/feed", late_copy, 1)
+    out = merge.run_merge_stream(spark, f"{scratch_dir}/store", f"{scratch_dir}/feed", f"{scratch_dir}/w", "*.parquet", 1)
+    assert sorted((r["_id"], r.content) for r in out.collect()) == [("A", "newest"), ("B", "only")]
+
+
+def test_delivery_of_a_stored_article_is_ignored(spark, scratch_dir):
+    store = [article("S1", 2000, tags="abcx"), article("S2", 2000, tags="qr")]
+    again = [(1, T0, article("S1", (AS_OF - T0) / MIN, tags="zz")), (2, T0, article("F1", (AS_OF - T0) / MIN, tags="abcd"))]
+    spark.createDataFrame(store, schemas.RAW_ARTICLE).write.parquet(f"{scratch_dir}/store")
+    write_feed_files(spark, f"{scratch_dir}/feed", again, 2)
+    out = stream.run_recommend_stream(spark, f"{scratch_dir}/store", f"{scratch_dir}/feed", f"{scratch_dir}/w",
+                                      feed_pattern="*.parquet")
+    assert [(r.anchor_id, r.candidate_id) for r in out.collect()] == [("F1", "S1")]
+    table = spark.read.parquet(f"{scratch_dir}/w/articles").collect()
+    assert sorted((r["_id"], r.debugInfo.tags.count(":")) for r in table) == [("F1", 4), ("S1", 4), ("S2", 2)]
+
+
 def test_demote_stream_equals_arrival_by_arrival(spark, scratch_dir):
     store_rows, feed_rows = scenario()
     store_rows = store_rows + [article("S4", 20, tags="wxyz", length=30)]

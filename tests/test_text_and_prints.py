@@ -172,3 +172,11 @@ def test_connected_components_equal_union_find(spark):
         sizes[r] = sizes.get(r, 0) + 1
     want = {n: (min(m for m in nodes if roots[m] == r), sizes[r]) for n, r in roots.items()}
     assert got == want
+
+
+def test_copies_make_one_cluster(spark):
+    copies = spark.range(10_000).selectExpr("format_string('c%05d', id) as id", "5L as fingerprint")
+    others = spark.createDataFrame([("a", 7), ("b", -1), ("n", None)], "id string, fingerprint long")
+    out = fingerprints.duplicate_clusters(copies.unionByName(others))
+    rows = out.groupBy("cluster_id", "size").count().collect()
+    assert [tuple(r) for r in rows] == [("a", 10_001, 10_001)]
