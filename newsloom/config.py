@@ -40,14 +40,11 @@ class RecommendParams:
     # well under 100 bytes a row) that the tag join ships to every task;
     # beyond it the join is a shuffle join with hot tags salted.
     broadcast_max_rows: int = 500_000
-    # Tags seen on more than this share of exploded corpus rows are salted
-    # in the shuffle join; at most 1 / share tags can qualify, so the table
-    # of hot tags is small enough to broadcast.
-    hot_tag_share: float = 0.001
-    # A hot tag's corpus rows are spread so that each salt bucket holds about
-    # this many, with at most ``max_salt_buckets`` buckets per tag.
+    # In the shuffle join, a tag with more rows than this on either side is
+    # cut into buckets of about this many.
     rows_per_salt_bucket: int = 200_000
-    max_salt_buckets: int = 4096
+    # The table of such tags is broadcast up to this many rows.
+    hot_tags_broadcast: int = 500_000
 
 
 DEFAULTS = RecommendParams()

@@ -27,32 +27,38 @@ def _explode_side(df: DataFrame, id_name: str, size_name: str,
     )
 
 
+def _bucket_counts(rows: DataFrame, name: str, per_bucket: int) -> DataFrame:
+    """``(tag, name)``: how many buckets the rows of each tag need, if more than one."""
+    return (rows.groupBy("tag").count().where(F.col("count") > per_bucket)
+            .select("tag", F.ceil(F.col("count") / F.lit(per_bucket)).cast("int").alias(name)))
+
+
 def _salted_join(candidates: DataFrame, anchors: DataFrame,
                  params: RecommendParams, keys: Sequence[str]) -> DataFrame:
-    """Shuffle join on (tag, salt): rows of hot tags are spread over salt buckets.
-
-    A tag is hot when it holds more than ``hot_tag_share`` of the exploded
-    corpus rows, so at most ``1 / hot_tag_share`` tags are hot and the table
-    of hot tags is safe to broadcast. Each hot tag gets enough buckets for
-    about ``rows_per_salt_bucket`` corpus rows each; its corpus rows take a
-    bucket from their id, and its anchor rows are copied once per bucket.
-    Cold tags keep bucket 0, so their rows are neither copied nor split.
+    """Shuffle join on the tag, with the rows of hot tags dealt over a grid of buckets.
+
+    A tag is hot when either side holds more than ``rows_per_salt_bucket``
+    rows of it. Each side is cut into buckets of about that many rows, and
+    every bucket of one side meets every bucket of the other in a key of its
+    own, so no key grows with the tag. Rows of other tags are neither copied
+    nor split.
     """
-    total = candidates.count()
-    threshold = max(1, int(total * params.hot_tag_share))
     per_bucket = max(1, params.rows_per_salt_bucket)
-    hot = (candidates.groupBy("tag").count().where(F.col("count") > threshold)
-           .select("tag", F.least(F.lit(params.max_salt_buckets),
-                                  F.ceil(F.col("count") / F.lit(per_bucket))).cast("int")
-                   .alias("buckets")))
-    buckets = F.coalesce(F.col("buckets"), F.lit(1))
-    cand = (candidates.join(F.broadcast(hot), "tag", "left")
-            .withColumn("salt", F.pmod(F.xxhash64("candidate_id"), buckets).cast("int"))
-            .drop("buckets"))
-    anch = (anchors.join(F.broadcast(hot), "tag", "left")
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
-            .drop("buckets"))
-    return cand.join(anch, ["tag", *keys, "salt"]).drop("salt")
+    hot = _bucket_counts(candidates, "candidate_buckets", per_bucket).join(
+        _bucket_counts(anchors, "anchor_buckets", per_bucket), "tag", "full")
+    if hot.count() <= params.hot_tags_broadcast:
+        hot = F.broadcast(hot)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_buckets, other_buckets = (F.coalesce(f"{side}_buckets", F.lit(1)) for side in (own, other))
+        return (rows.join(hot, "tag", "left")
+                .withColumn(f"{own}_bucket", F.pmod(F.xxhash64(f"{own}_id"), own_buckets).cast("int"))
+                .withColumn(f"{other}_bucket", F.explode(F.sequence(F.lit(0), other_buckets - 1)))
+                .drop("candidate_buckets", "anchor_buckets"))
+
+    grid = ["candidate_bucket", "anchor_bucket"]
+    return dealt(candidates, "candidate", "anchor").join(
+        dealt(anchors, "anchor", "candidate"), ["tag", *keys, *grid]).drop(*grid)
 
 
 def tag_similarity_join(anchors: DataFrame, corpus: DataFrame,

@@ -113,7 +113,7 @@ def test_sentence_stream_batches_and_restart(spark, sf_tiny, scratch_dir):
 def test_backfill_salted_path_matches_broadcast_path(spark):
     from newsloom.config import RecommendParams
     raw = spark.createDataFrame(backfill_rows(), schemas.RAW_ARTICLE)
-    salted = RecommendParams(broadcast_max_rows=0, hot_tag_share=0.01, rows_per_salt_bucket=2)
+    salted = RecommendParams(broadcast_max_rows=0, rows_per_salt_bucket=2)
     a = sorted(map(tuple, backfill.recommend_backfill(raw, DEFAULTS).collect()))
     b = sorted(map(tuple, backfill.recommend_backfill(raw, salted).collect()))
     assert a == b and a

@@ -170,3 +170,22 @@ def test_repeated_tag_scores_once(spark, scratch_dir):
 def test_utf16_length(spark):
     df = spark.createDataFrame([("a\U0001F600",), (None,), ("",)], "c string")
     assert [r.n for r in df.select(utf16_length(F.col("c")).alias("n")).collect()] == [3, 0, 0]
+
+
+def test_hot_tag_is_dealt_over_buckets_on_both_sides(spark):
+    from newsloom.config import RecommendParams
+    from newsloom.operators import similarity
+    # One tag on every third row of both sides.
+    def rows(name, count):
+        return spark.range(count).selectExpr(
+            f"format_string('{name}%d', id) as id",
+            "array(if(id % 3 = 0, 'hot', concat('t', id % 7)), concat('u', id % 5)) as tags")
+    anchors, corpus = rows("a", 60), rows("c", 90)
+    split = RecommendParams(broadcast_max_rows=0, rows_per_salt_bucket=8)
+    plain, dealt = (sorted(map(tuple, similarity.tag_similarity_join(anchors, corpus, p).collect()))
+                    for p in (RecommendParams(), split))
+    assert plain == dealt and len(plain) > 600
+    sides = [similarity._explode_side(df, f"{side}_id", f"{side}_n", [], [])
+             for df, side in ((corpus, "candidate"), (anchors, "anchor"))]
+    joined = similarity._salted_join(*sides, split, [])
+    assert joined.where("tag = 'hot'").count() == 20 * 30

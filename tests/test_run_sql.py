@@ -59,9 +59,9 @@ def test_salted_shuffle_join_matches_sql(spark, sf_small):
     from newsloom.plans import recommend as plan
     from newsloom.sources.readers import read_named
 
-    params = RecommendParams(broadcast_max_rows=0, hot_tag_share=0.002, rows_per_salt_bucket=3)
+    params = RecommendParams(broadcast_max_rows=0, rows_per_salt_bucket=3)
     inputs = plan.prepare(read_named(spark, sf_small, "articles"), sql.AS_OF_MS, params)
     pairs = plan.scored_pairs(inputs).select("anchor_id", "candidate_id", "score")
-    assert "salt" in pairs._jdf.queryExecution().analyzed().toString()
+    assert "anchor_bucket" in pairs._jdf.queryExecution().analyzed().toString()
     assert_same(pairs, sql.TAG_SIMILARITY_JOIN, sf_small)
     assert_same(plan.recommend(inputs), sql.RECOMMEND, sf_small)
