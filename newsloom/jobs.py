@@ -161,8 +161,7 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_content_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pruned pairs with the UTF-16 content length of both sides."""
-    inputs = _inputs(spark, data_dir)
-    return plan.with_content_lengths(inputs, plan.pruned_pairs(inputs, with_lengths=True))
+    return plan.with_content_lengths(plan.pruned_pairs(_inputs(spark, data_dir), with_lengths=True))
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Near-duplicate handling: content lengths, pair reports and losers."""
+"""Near-duplicate handling: pair reports, losers and cluster keepers."""
 
 from __future__ import annotations
 
@@ -6,24 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_content_lengths(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Adds ``anchor_len`` and ``candidate_len``; an id with no row counts 0.
-
-    Only the ids that occur in ``pairs`` are looked up: the length table is
-    semi-joined to them first, so the wide side of the later joins is no
-    larger than the pairs.
-    """
-    ids = (pairs.select(F.col("anchor_id").alias("id"))
-           .union(pairs.select(F.col("candidate_id").alias("id"))).distinct())
-    needed = lengths.join(ids, "id", "left_semi")
-    a = needed.select(F.col("id").alias("anchor_id"), F.col("length").alias("anchor_len"))
-    c = needed.select(F.col("id").alias("candidate_id"), F.col("length").alias("candidate_len"))
-    return (pairs.join(a, "anchor_id", "left").join(c, "candidate_id", "left")
-            .select("anchor_id", "candidate_id", "score",
-                    F.coalesce("anchor_len", F.lit(0)).alias("anchor_len"),
-                    F.coalesce("candidate_len", F.lit(0)).alias("candidate_len")))
-
-
 def duplicate_pairs(pairs_with_lengths: DataFrame, above: float = 75.0) -> DataFrame:
     """Pairs scoring strictly above ``above``, with the side that loses.
 

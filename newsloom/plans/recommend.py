@@ -119,28 +119,16 @@ def recommendation_lists(inputs: RunInputs, kept: DataFrame | None = None) -> Da
     return store.collect_recommendations(kept, inputs.corpus.select("id", "category_ids", "kind"))
 
 
-def lengths(inputs: RunInputs) -> DataFrame:
-    """``(id, length)``: content length per corpus id."""
-    return inputs.corpus.select("id", "length")
-
-
-def with_content_lengths(inputs: RunInputs, pruned: DataFrame) -> DataFrame:
-    """``(anchor_id, candidate_id, score, anchor_len, candidate_len)``.
-
-    Uses the lengths carried through the tag join when present, otherwise
-    looks them up for the ids of the pairs.
-    """
-    if "anchor_len" in pruned.columns:
-        return pruned.select("anchor_id", "candidate_id", "score", "anchor_len", "candidate_len")
-    return duplicates.attach_content_lengths(pruned.select("anchor_id", "candidate_id", "score"),
-                                             lengths(inputs))
+def with_content_lengths(pruned: DataFrame) -> DataFrame:
+    """``(anchor_id, candidate_id, score, anchor_len, candidate_len)`` of pairs scored with lengths."""
+    return pruned.select("anchor_id", "candidate_id", "score", "anchor_len", "candidate_len")
 
 
 def duplicate_pairs(inputs: RunInputs, pruned: DataFrame | None = None) -> DataFrame:
     """Near-duplicate pairs with both content lengths and the losing side."""
     pruned = pruned_pairs(inputs, with_lengths=True) if pruned is None else pruned
     above = pruned.where(F.col("score") > F.lit(inputs.params.duplicate_above))
-    return duplicates.duplicate_pairs(with_content_lengths(inputs, above),
+    return duplicates.duplicate_pairs(with_content_lengths(above),
                                       inputs.params.duplicate_above)
 
 
