@@ -36,9 +36,9 @@ class RecommendParams:
     top_k: int = 10                         # candidates examined per anchor
     max_similarity: float = 49.0            # diversity: skip if above vs a kept item
     backdate_ms: int = 7 * DAY_MS           # loser's pubtime = as_of - backdate
-    # Largest exploded anchor-side row count (id, tag count, flags, tag:
-    # well under 100 bytes a row) that the tag join ships to every task;
-    # beyond it the join is a shuffle join with hot tags salted.
+    # Largest exploded anchor-side row count (id, flags, tag and tag list: a
+    # few hundred bytes a row) that the tag join ships to every task; beyond
+    # it the join is a shuffle join with hot tags salted.
     broadcast_max_rows: int = 500_000
     # In the shuffle join, a tag with more rows than this on either side is
     # cut into buckets of about this many.

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from newsloom.config import DEFAULT_AS_OF_MS, DEFAULTS, SHORT_LOOKBACK_MS, RecommendParams
 from newsloom.functions.articles import tag_list, utf16_length
 from newsloom.functions.hashing import bit_distance, parse_hex64
-from newsloom.operators import duplicates, filters, fingerprints, pages, quality, ranking, store
-from newsloom.plans import backfill, recommend as plan, refresh, tag_index
+from newsloom.operators import duplicates, filters, fingerprints, pages, quality, ranking, reprints, store, tagging
+from newsloom.operators.sizes import broadcast_if_small
+from newsloom.plans import backfill, page_import, recommend as plan, refresh, stories, tag_index
 from newsloom.session import run_dir
-from newsloom.sources import schemas
+from newsloom.sources import schemas, writers
 from newsloom.sources.readers import read_articles as scan_articles
 from newsloom.sources.readers import read_named, table_path, to_article_view
 from newsloom.sources.writers import write_run_partition, write_table
@@ -157,6 +158,34 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.tag_popularity(_inputs(spark, data_dir))
 
 
+def story_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent articles grouped into stories by their tags: size, time span and lead article."""
+    return stories.story_digest(_inputs(spark, data_dir))
+
+
+# --- tags and categories ------------------------------------------------------
+
+def extract_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most telling words of each article; the next store snapshot, with
+    them as tags where an article had none, is written beside them."""
+    work = run_dir(spark, "extract_tags")
+    write_table(remove_stop_words(spark, data_dir), f"{work}/terms")
+    write_table(tagging.extract_tags(spark.read.parquet(f"{work}/terms"), k), f"{work}/tags")
+    extracted = spark.read.parquet(f"{work}/tags")
+    write_table(tagging.fill_missing_tags(_raw(spark, data_dir), extracted), f"{work}/store")
+    return extracted
+
+
+def category_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each tag marks each category, by the chi-square statistic."""
+    return tagging.category_tags(tagging.tagged_articles(_raw(spark, data_dir)))
+
+
+def fill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category that its tags suggest for each tagged article without one."""
+    return tagging.fill_categories(tagging.tagged_articles(_raw(spark, data_dir))).withColumnRenamed("id", "_id")
+
+
 # --- duplicates -------------------------------------------------------------
 
 def attach_content_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +205,6 @@ def duplicate_losers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- store updates and messages ----------------------------------------------
 
-def _planned_refresh(spark: SparkSession, data_dir: str) -> refresh.RefreshResult:
-    return refresh.plan_refresh(_raw(spark, data_dir), AS_OF, DEFAULTS)
-
-
 def append_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store with new lists stored, written as a new snapshot."""
     raw = _raw(spark, data_dir)
@@ -202,10 +227,10 @@ def apply_demotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per anchor with items, sent to a message folder."""
-    messages = _planned_refresh(spark, data_dir).messages
+    messages = store.build_messages(plan.recommendation_lists(_inputs(spark, data_dir)))
     out = run_dir(spark, "messages")
-    write_table(messages, out, fmt="json")
-    return spark.read.schema("key string, value string").json(out)
+    writers.publish_messages(messages, AS_OF, path=out)
+    return spark.read.schema("key string, value string").json(out).select("key", "value")
 
 
 def refresh_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +244,7 @@ def refresh_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed store written whole to another table, read back."""
     target = run_dir(spark, "export")
-    write_table(_planned_refresh(spark, data_dir).store, target, mode="overwrite")
+    write_table(refresh_articles(spark, data_dir), target)
     return spark.read.schema(schemas.RAW_ARTICLE).parquet(target)
 
 
@@ -292,35 +317,20 @@ def audit_stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A handful of counts of one run, for monitoring."""
+    """A handful of counts of one run, for monitoring.
+
+    The scored pairs are written once; what follows counts and reads them.
+    """
     inputs = _inputs(spark, data_dir)
-    pairs = plan.scored_pairs(inputs, with_lengths=True)
-    pruned = plan.pruned_pairs(inputs, pairs)
-    band = filters.score_band(pruned, DEFAULTS.band_lo, DEFAULTS.band_hi)
-    kept = plan.recommend(inputs, pruned)
-    parts = {
-        "corpus": inputs.corpus,
-        "anchors": inputs.anchors,
-        "pairs": pairs,
-        "pruned": pruned,
-        "band": band,
-        "blocked": band.where(F.col("anchor_blocked") | F.col("candidate_blocked")),
-        "items": kept,
-        "lists": kept.select("anchor_id").distinct(),
-        "losers": plan.duplicate_losers(inputs, pruned),
-    }
-    frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("value"))
-              .select(F.lit(name).alias("metric"), "value") for name, df in parts.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    out = run_dir(spark, "run_report")
+    write_table(plan.scored_pairs(inputs, with_lengths=True), out)
+    return plan.run_report(inputs, spark.read.parquet(out))
 
 
 # --- fingerprints --------------------------------------------------------------
 
 def _article_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir).select(F.col("_id").alias("id"), "content").dropDuplicates(["id"])
+    return store.distinct_articles(_raw(spark, data_dir).select("_id", "content")).withColumnRenamed("_id", "id")
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,16 +345,8 @@ def hash_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _article_prints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Content fingerprints of every article id.
-
-    Copies of an id are identical, so counting tokens over all rows scales
-    every vote of that id by its number of copies and leaves every sign, and
-    so the fingerprint, unchanged. The store is therefore not deduplicated
-    first, which would shuffle every article body.
-    """
-    docs = _raw(spark, data_dir).select(F.col("_id").alias("id"), "content")
-    return fingerprints.simhash_fingerprints(
-        fingerprints.with_token_hashes(fingerprints.term_counts(docs)))
+    """Content fingerprints of every article id."""
+    return fingerprints.text_fingerprints(_raw(spark, data_dir).select(F.col("_id").alias("id"), "content"))
 
 
 def simhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,8 +408,10 @@ def article_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_supplied_prints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplied fingerprints next to the ones computed from content."""
     supplied = _supplied_prints(spark, data_dir).where(F.col("fingerprint").isNotNull())
-    computed = _article_prints(spark, data_dir).select(F.col("id").alias("newsId"),
-                                                       F.col("fingerprint").alias("computed"))
+    wanted = broadcast_if_small(supplied.select(F.col("newsId").alias("id")))
+    docs = _raw(spark, data_dir).select(F.col("_id").alias("id"), "content").join(wanted, "id", "left_semi")
+    computed = fingerprints.text_fingerprints(docs).select(F.col("id").alias("newsId"),
+                                                           F.col("fingerprint").alias("computed"))
     return supplied.join(computed, "newsId").select(
         "newsId", F.col("fingerprint").alias("supplied"), "computed",
         bit_distance(F.col("fingerprint"), F.col("computed")).alias("distance"))
@@ -431,9 +435,7 @@ def page_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose visible text has SimHash fingerprints within three bits."""
     web = read_named(spark, data_dir, "web_pages")
     docs = pages.strip_markup(web).select(F.col("page_id").alias("id"), F.col("text"))
-    terms = fingerprints.term_counts(docs, text_col="text")
-    prints = fingerprints.simhash_fingerprints(fingerprints.with_token_hashes(terms))
-    return fingerprints.hamming_join(prints, 3).select(
+    return fingerprints.hamming_join(fingerprints.text_fingerprints(docs, "text"), 3).select(
         F.col("left_id").alias("left_page"), F.col("right_id").alias("right_page"), "distance")
 
 
@@ -493,8 +495,30 @@ def image_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.image_sources(_pages(spark, data_dir))
 
 
+def import_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One new article for each group of near-copies among the pages, with tags and images.
+
+    The articles are written in the store's layout, ready to be added to it.
+    """
+    work = run_dir(spark, "import_pages")
+    write_table(page_import.kept_pages(_pages(spark, data_dir)), f"{work}/kept")
+    kept = spark.read.parquet(f"{work}/kept")
+    write_table(page_import.page_terms(kept, read_named(spark, data_dir, "stop_words")), f"{work}/terms")
+    extracted = tagging.extract_tags(spark.read.parquet(f"{work}/terms"))
+    write_table(page_import.imported_pages(kept, extracted), f"{work}/pages")
+    imported = spark.read.parquet(f"{work}/pages")
+    write_table(page_import.as_articles(imported, AS_OF), f"{work}/articles")
+    return imported.drop("tags_json")
+
+
 # --- sentence index ------------------------------------------------------------
 
+def trace_reprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which articles repeat sentences that another carried first, and how much of their text that is."""
+    return reprints.trace_reprints(read_named(spark, data_dir, "sightings"))
+
+
+
 def _sentence_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.update_sentence_index(
         store.sentence_entries(read_named(spark, data_dir, "sentence_index")),
@@ -562,5 +586,3 @@ def sentence_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.run_sentence_index_stream(spark, table_path(data_dir, "sentence_index"),
                                             data_dir, work,
                                             sightings_pattern="sightings.parquet")
-
-

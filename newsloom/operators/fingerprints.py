@@ -1,11 +1,9 @@
 """Term counts, SimHash fingerprints and near-duplicate search by bit distance.
 
 The pipeline is term_counts -> (remove_stop_words) -> token hashes ->
-simhash_fingerprints -> hamming_join. Term counting groups on (id, token)
-after the documents are partitioned by id, so fingerprinting an id needs no
-further shuffle. Near-duplicate search is an equi-join on fingerprint bands
-(pigeonhole: two values within d bits agree exactly on one of d + 1 bands),
-followed by an exact distance test.
+simhash_fingerprints -> hamming_join. Near-duplicate search is an equi-join on
+masked fingerprints (pigeonhole: values within d bits agree on all blocks of
+at least one mask), followed by an exact distance test.
 """
 
 from __future__ import annotations
@@ -75,6 +73,16 @@ def simhash_fingerprints(hashed_terms: DataFrame, bits: int = 64) -> DataFrame:
     return summed.select("id", fingerprint.alias("fingerprint"))
 
 
+def text_fingerprints(docs: DataFrame, text_col: str = "content") -> DataFrame:
+    """``(id, fingerprint)`` of every id whose text has a token.
+
+    Copies of an id are identical, so counting tokens over all rows scales
+    every vote of that id by its number of copies and leaves every sign, and
+    so the fingerprint, unchanged: no text is shuffled to drop copies.
+    """
+    return simhash_fingerprints(with_token_hashes(term_counts(docs, text_col=text_col)))
+
+
 def fingerprint_bands(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     """``(id, band, value)`` for every band of every non-null fingerprint."""
     return prints.where(F.col("fingerprint").isNotNull()).select(

@@ -16,11 +16,11 @@ from newsloom.config import DEFAULTS, RecommendParams
 from newsloom.functions.articles import tag_score
 
 
-def _explode_side(df: DataFrame, id_name: str, size_name: str,
+def _explode_side(df: DataFrame, id_name: str, tags_name: str,
                   carry: Sequence[tuple[str, str]], keys: Sequence[str]) -> DataFrame:
     return df.where(F.size("tags") > 0).select(
         F.col("id").alias(id_name),
-        F.size("tags").alias(size_name),
+        F.col("tags").alias(tags_name),
         *[F.col(src).alias(dst) for src, dst in carry],
         *keys,
         F.explode("tags").alias("tag"),
@@ -69,8 +69,9 @@ def tag_similarity_join(anchors: DataFrame, corpus: DataFrame,
     """Every (anchor, corpus article) pair sharing at least one tag, with its score.
 
     Both inputs have ``id`` and a distinct ``tags`` array, one row per id.
-    Self pairs and two anchors in both directions are included. Only ids, tag
-    counts and the carried columns travel through the join; the result is
+    Self pairs and two anchors in both directions are included. Both tag lists
+    travel through the join, so a pair is scored on the spot, at the first tag
+    that it shares, and no pair is shuffled or counted again. The result is
     ``(anchor_id, candidate_id, score, <carried>)``. ``extra_keys`` are
     columns of both inputs that must also be equal (a time bucket, say); an
     anchor may then appear once per key value, as long as each candidate
@@ -81,17 +82,15 @@ def tag_similarity_join(anchors: DataFrame, corpus: DataFrame,
     last minutes of arrivals). Otherwise both sides are shuffled on the tag,
     with hot tags salted so no single task gets a popular tag's whole product.
     """
-    a = _explode_side(anchors, "anchor_id", "anchor_n", carry_anchor, extra_keys)
-    c = _explode_side(corpus, "candidate_id", "candidate_n", carry_candidate, extra_keys)
+    a = _explode_side(anchors, "anchor_id", "anchor_tags", carry_anchor, extra_keys)
+    c = _explode_side(corpus, "candidate_id", "candidate_tags", carry_candidate, extra_keys)
     if a.count() <= params.broadcast_max_rows:
         joined = c.join(F.broadcast(a), ["tag", *extra_keys])
     else:
         joined = _salted_join(c, a, params, extra_keys)
-    keys = ["anchor_id", "candidate_id", "anchor_n", "candidate_n"]
-    keys += [dst for _, dst in carry_anchor] + [dst for _, dst in carry_candidate]
-    counted = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("shared"))
-    return counted.select(
+    shared = F.array_intersect("anchor_tags", "candidate_tags")
+    return joined.where(F.element_at(shared, 1) == F.col("tag")).select(
         "anchor_id", "candidate_id",
-        tag_score(F.col("shared"), F.col("anchor_n"), F.col("candidate_n")).alias("score"),
+        tag_score(F.size(shared), F.size("anchor_tags"), F.size("candidate_tags")).alias("score"),
         *[dst for _, dst in carry_anchor], *[dst for _, dst in carry_candidate],
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.sizes import broadcast_if_small
 from newsloom.sources import schemas
 
 _ARTICLE_FIELDS = ["gmtCreated", "newsType", "debugInfo", "categoryIds", "content",
@@ -18,8 +19,15 @@ _ARTICLE_FIELDS = ["gmtCreated", "newsType", "debugInfo", "categoryIds", "conten
 
 
 def distinct_articles(store: DataFrame) -> DataFrame:
-    """One row per ``_id``; any copy will do since copies are identical."""
-    return store.dropDuplicates(["_id"])
+    """One row per ``_id``; any copy will do since copies are identical.
+
+    Repeated ids are found by their ids alone, so only their rows are
+    shuffled; every other article body stays where it was read.
+    """
+    ids = store.groupBy("_id").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = broadcast_if_small(ids.where(F.col("copies") > 1).select("_id"))
+    return store.join(repeated, "_id", "left_anti").unionByName(
+        store.join(repeated, "_id", "left_semi").dropDuplicates(["_id"]))
 
 
 def collect_recommendations(kept: DataFrame, candidate_info: DataFrame) -> DataFrame:

@@ -9,14 +9,15 @@ Scale notes:
 * The corpus and anchor filters sit on raw columns before any shuffle, so
   the time bounds reach the Parquet scan (row-group skipping). Anchors use
   the tighter 35-minute bound and are scanned separately.
-* Only ids, tag counts and two flags travel through the tag join; tags
-  themselves come back for at most k candidates per anchor.
+* Only ids, tags and two flags travel through the tag join, which scores a
+  pair where it is found; at most k pairs per anchor leave each task.
 * Content is reduced to a length and looked up only for near-duplicate pairs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -161,6 +162,30 @@ def pair_branch_counts(inputs: RunInputs, pruned: DataFrame | None = None) -> Da
                        ["n_low", "n_band", "n_mid", "n_dup", "n_blocked"]])
 
 
+def run_report(inputs: RunInputs, pairs: DataFrame) -> DataFrame:
+    """``(metric, value)``: the counts of one run.
+
+    ``pairs`` are its scored pairs with lengths, best read from a written
+    table: one pass counts them by rule, one each finds items and losers.
+    """
+    p = inputs.params
+    pruned = (F.col("anchor_id") != F.col("candidate_id")) & ~F.col("anchor_id").startswith(p.reserved_prefix) \
+        & ~F.col("candidate_id").startswith(p.reserved_prefix)
+    band = pruned & F.col("score").between(F.lit(p.band_lo), F.lit(p.band_hi))
+    kept_pairs = pruned_pairs(inputs, pairs)
+    counts = [
+        (inputs.corpus, {"corpus": F.count(F.lit(1))}),
+        (inputs.anchors, {"anchors": F.count(F.lit(1))}),
+        (pairs, {"pairs": F.count(F.lit(1)), "pruned": F.count_if(pruned), "band": F.count_if(band),
+                 "blocked": F.count_if(band & (F.col("anchor_blocked") | F.col("candidate_blocked")))}),
+        (recommend(inputs, kept_pairs), {"items": F.count(F.lit(1)), "lists": F.count_if(F.col("rank") == 1)}),
+        (duplicate_losers(inputs, kept_pairs), {"losers": F.count(F.lit(1))}),
+    ]
+    rows = [frame.agg(*[value.alias(name) for name, value in metrics.items()])
+            .unpivot([], list(metrics), "metric", "value") for frame, metrics in counts]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def tag_popularity(inputs: RunInputs) -> DataFrame:
     """``(tag, articles, anchors)``: how many corpus articles, and how many of
     this run's anchors, carry each tag.

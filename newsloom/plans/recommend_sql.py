@@ -214,3 +214,16 @@ TAG_POPULARITY = RUN_CTES + """
 SELECT c.tag, c.articles, coalesce(a.anchors, 0) AS anchors
 FROM (SELECT tag, count(*) AS articles FROM ctag GROUP BY tag) c
 LEFT JOIN (SELECT tag, count(*) AS anchors FROM atag GROUP BY tag) a USING (tag)"""
+
+STORY_DIGEST = RUN_CTES + """,
+told AS (SELECT * FROM corpus WHERE NOT starts_with(id, 'SP-')),
+told_tags AS (SELECT id, len(tags) AS n, unnest(tags) AS tag FROM told),
+links AS (
+  SELECT a.id AS src, c.id AS dst FROM told_tags a JOIN told_tags c ON a.tag = c.tag AND a.id <> c.id
+  GROUP BY a.id, c.id, a.n, c.n HAVING 100.0::DOUBLE * count(*) / (a.n + c.n - count(*)) > 60.1),
+chain(id, other) AS (
+  SELECT id, id FROM told UNION SELECT r.id, l.dst FROM chain r JOIN links l ON l.src = r.other),
+stories AS (SELECT id, min(other) AS story_id FROM chain GROUP BY id)
+SELECT story_id, count(*) AS size, min(created) AS first_ms, max(created) AS last_ms,
+       first(id ORDER BY coalesce(len, 0) DESC, id) AS lead_id
+FROM stories JOIN told USING (id) GROUP BY story_id"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from newsloom.config import DEFAULTS, RecommendParams
 from newsloom.operators import store
+from newsloom.operators.sizes import broadcast_if_small
 from newsloom.plans import recommend as plan
 from newsloom.sources import schemas
 from newsloom.sources.readers import read_raw_articles
@@ -29,31 +30,23 @@ class RefreshResult:
     messages: DataFrame     # (key, value)
 
 
+# A list row holds up to ten items, about a kilobyte; a loser is an id.
+BROADCAST_LISTS = 100_000
+
+
 def refreshed_store(raw_store: DataFrame, lists: DataFrame, losers: DataFrame,
                     as_of_ms: int, params: RecommendParams = DEFAULTS) -> DataFrame:
     """The next store snapshot: new lists stored, losers back-dated.
 
-    The store is deduplicated on ``_id`` first; that shuffle leaves it
-    partitioned by ``_id``, so the joins with the (small) lists and losers
-    shuffle only the small sides.
+    ``lists`` and ``losers`` are counted, so they should be written tables.
+    While they are small the article bodies are read and written in place.
     """
     base = store.distinct_articles(raw_store)
-    with_lists = store.append_recommendations(base, lists)
-    demoted = store.apply_demotions(with_lists, losers, as_of_ms, params.backdate_ms)
+    with_lists = store.append_recommendations(base, broadcast_if_small(lists, BROADCAST_LISTS))
+    demoted = store.apply_demotions(with_lists, broadcast_if_small(losers), as_of_ms, params.backdate_ms)
     return demoted.select(*schemas.RAW_ARTICLE_COLUMNS)
 
 
-def plan_refresh(raw_store: DataFrame, as_of_ms: int, params: RecommendParams = DEFAULTS,
-                 pruned: DataFrame | None = None) -> RefreshResult:
-    """The refresh run as lazy DataFrames (nothing is written)."""
-    inputs = plan.prepare(raw_store, as_of_ms, params)
-    pruned = plan.pruned_pairs(inputs, with_lengths=True) if pruned is None else pruned
-    lists = plan.recommendation_lists(inputs, plan.recommend(inputs, pruned))
-    losers = plan.duplicate_losers(inputs, pruned)
-    return RefreshResult(refreshed_store(raw_store, lists, losers, as_of_ms, params),
-                         lists, losers, store.build_messages(lists))
-
-
 def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path: str,
                 as_of_ms: int, params: RecommendParams = DEFAULTS,
                 store_format: str = "parquet", store_options: dict | None = None,
@@ -65,7 +58,8 @@ def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path:
     ``out_path`` (a new folder: a job never overwrites its own input) and
     publishes one message per newly stored list. ``work_path`` receives the
     pruned pairs, lists and losers of the run. A second run on the snapshot
-    at the same ``as_of_ms`` stores and demotes nothing new.
+    at the same ``as_of_ms`` stores and demotes nothing new, and a run repeated
+    after a failure replaces its own messages in a message folder.
     """
     raw = read_raw_articles(spark, store_path, store_format, store_options)
     inputs = plan.prepare(raw, as_of_ms, params)
@@ -87,7 +81,7 @@ def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path:
     snapshot = refreshed_store(raw, lists, losers, as_of_ms, params)
     write_table(snapshot, out_path)
     messages = store.build_messages(lists)
-    publish_messages(messages, message_format, message_path or f"{work_path}/messages",
+    publish_messages(messages, as_of_ms, message_format, message_path or f"{work_path}/messages",
                      message_options)
     return RefreshResult(spark.read.schema(schemas.RAW_ARTICLE).parquet(out_path),
                          lists, losers, messages)

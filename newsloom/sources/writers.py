@@ -9,6 +9,7 @@ failed task or a lost executor never leaves a half-written table behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str | None, fmt: str = "parquet", mode: str = "overwrite",
@@ -31,16 +32,16 @@ def write_run_partition(df: DataFrame, path: str, run_col: str = "run",
     write_table(df, path, fmt, "overwrite", opts, [run_col])
 
 
-def publish_messages(messages: DataFrame, fmt: str = "json", path: str | None = None,
+def publish_messages(messages: DataFrame, run: int, fmt: str = "json", path: str | None = None,
                      options: dict | None = None) -> None:
-    """Send ``(key, value)`` messages to a topic or a folder.
+    """Send the ``(key, value)`` messages of one run to a topic or a folder.
 
     With ``fmt='kafka'`` pass ``{"kafka.bootstrap.servers": ..., "topic": ...}``
-    and no path; delivery is at least once, keyed by anchor id. With a file
-    format the messages are appended to ``path``.
+    and no path; delivery is at least once, keyed by anchor id. In a folder
+    each run has a partition of its own, so a repeated run sends nothing twice.
     """
-    writer = messages.select("key", "value").write.format(fmt).options(**(options or {}))
+    sent = messages.select("key", "value")
     if fmt == "kafka":
-        writer.save()
+        sent.write.format(fmt).options(**(options or {})).save()
     else:
-        writer.mode("append").save(path)
+        write_run_partition(sent.withColumn("run", F.lit(run)), path, fmt=fmt, options=options)

@@ -31,12 +31,6 @@ def _banded(prints: DataFrame, max_distance: int) -> DataFrame:
         .withColumn("band", F.col("band").cast("int"))
 
 
-def _prints(docs: DataFrame) -> DataFrame:
-    """``(id, fingerprint)`` from ``(id, content)``, one row per id."""
-    terms = fingerprints.term_counts(docs)
-    return fingerprints.simhash_fingerprints(fingerprints.with_token_hashes(terms))
-
-
 class NearDuplicateBatch:
     """``foreachBatch`` handler keeping the band index and writing matches."""
 
@@ -52,7 +46,7 @@ class NearDuplicateBatch:
         firsts = store.first_deliveries(batch).join(seen, "_id", "left_anti")
         docs = firsts.select(F.col("_id").alias("id"), "content")
         offsets = firsts.select(F.col("_id").alias("id"), F.col("offset").alias("first_offset"))
-        new = _banded(_prints(docs).join(offsets, "id"), d)
+        new = _banded(fingerprints.text_fingerprints(docs).join(offsets, "id"), d)
         state.write_batch(new, f"{w}/bands", batch_id)
         new = state.read_state(spark, f"{w}/bands", BANDS).where(F.col("batch") == batch_id)
         a = new.select(F.col("id").alias("arrival_id"), F.col("first_offset").alias("a_off"),
@@ -76,9 +70,8 @@ class NearDuplicateBatch:
 
 def index_store(spark: SparkSession, store_path: str, work: str, max_distance: int = 3) -> None:
     """Put the stored articles' fingerprint bands into the index (once per work folder)."""
-    docs = store.distinct_articles(read_raw_articles(spark, store_path)).select(
-        F.col("_id").alias("id"), "content")
-    prints = _prints(docs).withColumn("first_offset", F.lit(None).cast("bigint"))
+    docs = read_raw_articles(spark, store_path).select(F.col("_id").alias("id"), "content")
+    prints = fingerprints.text_fingerprints(docs).withColumn("first_offset", F.lit(None).cast("bigint"))
     state.write_batch(_banded(prints, max_distance), f"{work}/bands", _STORE_BATCH)
 
 

@@ -68,8 +68,17 @@ def test_refresh_twice_changes_nothing(spark, scratch_dir):
     b = sorted(map(str, second.store.collect()))
     assert a == b
     assert second.lists.count() == 0
-    assert spark.read.json(f"{scratch_dir}/w2/messages").count() == 0 if \
-        __import__("os").path.exists(f"{scratch_dir}/w2/messages") else True
+    sent = "key string, value string"
+    assert spark.read.schema(sent).json(f"{scratch_dir}/w1/messages").count() == 1
+    assert spark.read.schema(sent).json(f"{scratch_dir}/w2/messages").count() == 0
+
+
+def test_repeated_run_sends_its_messages_once(spark, scratch_dir):
+    from newsloom.plans.refresh import run_refresh
+    folder = write_articles(spark, scratch_dir, end_to_end_rows())
+    for target in ("s1", "s2"):
+        run_refresh(spark, f"{folder}/articles.parquet", f"{scratch_dir}/{target}", f"{scratch_dir}/w", AS_OF)
+    assert spark.read.schema("key string, value string").json(f"{scratch_dir}/w/messages").count() == 1
 
 
 def _pair_score(spark, folder, anchor="A", cand="B"):
