@@ -132,22 +132,17 @@ def merge_arrivals(store: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Next store snapshot after applying the feed.
 
     The newest delivery of an id replaces its row, except that a stored
-    non-null ``recList`` is kept; ids only in the store keep their row.
-    ``store`` must hold one row per ``_id``.
+    non-null ``recList`` is kept; ids only in the store keep their row, which
+    is not shuffled while the fed ids are few. ``store`` must hold one row per
+    ``_id``.
     """
     latest = latest_deliveries(arrivals).select("_id", *_ARTICLE_FIELDS)
-    fed = latest.select("_id", *[F.col(c).alias(f"f_{c}") for c in _ARTICLE_FIELDS])
-    joined = store.join(fed.withColumn("_fed", F.lit(True)), "_id", "full_outer")
-    from_feed = F.coalesce(F.col("_fed"), F.lit(False))
-    out = [F.col("_id")]
-    for c in _ARTICLE_FIELDS:
-        if c == "recList":
-            value = F.when(from_feed, F.coalesce(F.col("recList"), F.col("f_recList"))) \
-                .otherwise(F.col("recList"))
-        else:
-            value = F.when(from_feed, F.col(f"f_{c}")).otherwise(F.col(c))
-        out.append(value.alias(c))
-    return joined.select(*out)
+    fed = broadcast_if_small(arrivals.select("_id").distinct())
+    stored_lists = (store.where(F.col("recList").isNotNull()).join(fed, "_id", "left_semi")
+                    .select("_id", F.col("recList").alias("stored")))
+    updated = (latest.join(stored_lists, "_id", "left")
+               .withColumn("recList", F.coalesce("stored", "recList")).drop("stored"))
+    return store.join(fed, "_id", "left_anti").select("_id", *_ARTICLE_FIELDS).unionByName(updated)
 
 
 def sentence_entries(index: DataFrame) -> DataFrame:

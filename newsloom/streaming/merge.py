@@ -1,58 +1,36 @@
 """The article store kept up to date from the feed, resuming where it stopped.
 
-Each micro-batch merges its deliveries into the latest earlier snapshot and
-writes the result as the snapshot of that batch (a partition named by the
-batch id). The stream's checkpoint records which feed files were merged, so
-a restarted job continues after the last merged delivery; a replayed batch
-rewrites only its own snapshot from the same earlier one, so the outcome is
-unchanged. The offset merged for each id is kept too: an older delivery in a
-later file changes nothing.
+Each micro-batch writes only its own newest delivery of each id. The store
+and all deliveries so far are merged once at the end of a run, into a snapshot
+named by the run's last batch. The newest delivery has the greatest offset
+over all batches, so neither the order nor the cut of the feed's files
+matters, and a replayed batch rewrites its own deliveries only. The stream's
+checkpoint records which feed files were read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsloom.operators import store
 from newsloom.sources import schemas
 from newsloom.sources.readers import read_raw_articles
 from newsloom.streaming import state
 
-OFFSETS = "_id string, offset bigint"
-
-
-class MergeBatch:
-    """``foreachBatch`` handler: newest delivery of each id wins, stored lists kept."""
-
-    def __init__(self, store_path: str, work: str):
-        self.store_path = store_path
-        self.work = work
-
-    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        snaps = state.before(spark, f"{self.work}/store", schemas.RAW_ARTICLE, batch_id)
-        last = snaps.agg(F.max("batch")).first()[0]
-        if last is None:
-            return store.distinct_articles(read_raw_articles(spark, self.store_path))
-        return snaps.where(F.col("batch") == F.lit(last)).select(*schemas.RAW_ARTICLE_COLUMNS)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = (state.before(spark, f"{self.work}/offsets", OFFSETS, batch_id)
-                .groupBy("_id").agg(F.max("offset").alias("merged")))
-        newer = (store.latest_deliveries(batch).join(done, "_id", "left")
-                 .where(F.col("merged").isNull() | (F.col("offset") > F.col("merged"))))
-        state.write_batch(newer.select("_id", "offset"), f"{self.work}/offsets", batch_id)
-        merged = store.merge_arrivals(self.latest_before(spark, batch_id), newer.drop("merged"))
-        state.write_batch(merged.select(*schemas.RAW_ARTICLE_COLUMNS), f"{self.work}/store",
-                          batch_id)
-
 
 def run_merge_stream(spark: SparkSession, store_path: str, feed_folder: str, work: str,
                      feed_pattern: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge every available feed file into the store; returns the latest snapshot."""
-    handler = MergeBatch(store_path, work)
+    """Merge every available feed file into the store; returns the written snapshot."""
+    def keep_newest(batch: DataFrame, batch_id: int) -> None:
+        state.write_batch(store.latest_deliveries(batch), f"{work}/deliveries", batch_id)
+
     feed = state.feed_stream(spark, feed_folder, feed_pattern, max_files_per_trigger)
-    state.run_available(feed, handler, f"{work}/checkpoint")
-    return handler.latest_before(spark, 1 << 62)
+    state.run_available(feed, keep_newest, f"{work}/checkpoint")
+    deliveries = state.read_state(spark, f"{work}/deliveries", schemas.ARRIVAL)
+
+    def merged() -> DataFrame:
+        stored = store.distinct_articles(read_raw_articles(spark, store_path))
+        return store.merge_arrivals(stored, deliveries).select(*schemas.RAW_ARTICLE_COLUMNS)
+
+    return state.snapshot(spark, f"{work}/store", schemas.RAW_ARTICLE, state.last_batch(deliveries), merged)

@@ -1,16 +1,15 @@
 """The sentence index kept current from a stream of sightings.
 
-After each micro-batch the index is written as a new snapshot (one row per
-key with its sentence list) in the batch's partition; the next batch merges
-its sightings into the latest earlier snapshot. The merge keeps, per
-(index, sentence), the occurrence with the greatest time under fixed tie
-rules, so a repeated sighting or a replayed batch changes nothing.
+Each micro-batch writes its winning sighting of each (index, sentence) only.
+The index is those rows over the index at the start; it is written once at
+the end of a run, as a snapshot named by the run's last batch. The winner has
+the greatest time under fixed tie rules, so a repeated sighting or a replayed
+batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsloom.operators import store
 from newsloom.sources import schemas
@@ -18,27 +17,6 @@ from newsloom.sources.readers import read_table
 from newsloom.streaming import state
 
 
-class SentenceBatch:
-    """``foreachBatch`` handler merging sightings into the latest snapshot."""
-
-    def __init__(self, index_path: str, work: str):
-        self.index_path = index_path
-        self.work = work
-
-    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        snaps = state.before(spark, f"{self.work}/index", schemas.SENTENCE_INDEX, batch_id)
-        last = snaps.agg(F.max("batch")).first()[0]
-        if last is None:
-            return read_table(spark, self.index_path, schemas.SENTENCE_INDEX)
-        return snaps.where(F.col("batch") == F.lit(last)).select("index", "sentences")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        entries = store.update_sentence_index(
-            store.sentence_entries(self.latest_before(spark, batch_id)), batch)
-        state.write_batch(store.nest_sentence_index(entries), f"{self.work}/index", batch_id)
-
-
 def run_sentence_index_stream(spark: SparkSession, index_path: str, sightings_folder: str,
                               work: str, sightings_pattern: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,8 +24,13 @@ def run_sentence_index_stream(spark: SparkSession, index_path: str, sightings_fo
     as one row per (index, sentence)."""
     sightings = state.file_stream(spark, sightings_folder, schemas.SIGHTING, sightings_pattern,
                                   max_files_per_trigger)
-    handler = SentenceBatch(index_path, work)
-    state.run_available(sightings, handler, f"{work}/checkpoint")
-    latest = store.sentence_entries(handler.latest_before(spark, 1 << 62))
-    no_sightings = spark.createDataFrame([], schemas.SIGHTING)
-    return store.update_sentence_index(latest, no_sightings)
+    stored = store.sentence_entries(read_table(spark, index_path, schemas.SENTENCE_INDEX))
+
+    def keep_latest(batch: DataFrame, batch_id: int) -> None:
+        state.write_batch(store.update_sentence_index(stored.limit(0), batch), f"{work}/seen", batch_id)
+
+    state.run_available(sightings, keep_latest, f"{work}/checkpoint")
+    seen = state.read_state(spark, f"{work}/seen", schemas.SIGHTING)
+    written = state.snapshot(spark, f"{work}/index", schemas.SENTENCE_INDEX, state.last_batch(seen),
+                             lambda: store.nest_sentence_index(store.update_sentence_index(stored, seen)))
+    return store.sentence_entries(written)
