@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,8 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and stream state.
 
     It is ``spark.checkpoint.dir`` when the session names one, otherwise the
-    folder already registered as the checkpoint directory, otherwise the
-    warehouse folder. The checkpoint directory is registered when missing so
+    folder already registered as the checkpoint directory. Only a local session
+    may name none and uses its warehouse folder: on a cluster that could be a
+    different disk on each machine. The checkpoint directory is registered when missing so
     that ``DataFrame.checkpoint`` works.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -41,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = sc.getCheckpointDir()
     if not base:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_newsloom"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base.rstrip("/") + "/checkpoints")
