@@ -37,7 +37,7 @@ PATTERNS = {
 #: Words before a candidate that say what it is.
 CUES = {"secret": r"(?i)(?:token|secret|passwor[dt]|api.?key|bearer)\W{0,6}$",
         "number": r"(?i)(?:phone|tel|fax|call|mobile)\W{0,6}$"}
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Share of a chosen group of candidates that must be private, in documents not used for fitting.
 PRECISION = 0.9
 FEATURES = ("kind", "length", "digits", "letters", "quoted", "joined")

@@ -40,7 +40,7 @@ def test_certain_spans_equal_a_plain_search(spark):
     rng = random.Random(2)
     texts = [None, "", "a@b.c@d.e", "a@b.com_x@y.z 1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.0255", "\u0001+49 (30) 1234567\u0002 é漢😀 x@y.de",
              "4111 1111-1111 1111 4111111111111112 +1-2 +12345678901234567", "9" * 50_000, "a" * 50_000 + "@b", "1 " * 9000,
-             "$1 \\1 x@y.z."]
+             "$1 \\1 x@y.z.", "10.0.0.1 0.0.0.0 127.0.0.1, 192.168.0.5", "00.000.0.256 000.10.0100.0", "0" * 4000 + ".0.0.0"]
     texts += ["".join(rng.choice("ab@.+ -()0123456789\n") for _ in range(rng.randrange(400))) for _ in range(150)]
     texts += ["".join(rng.choice("0123456789012345678 -") for _ in range(25)) for _ in range(150)]
     docs = spark.createDataFrame([(i % 290, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
