@@ -5,7 +5,8 @@ and commas; its parent gets them in full, further ancestors less and less, and
 containers full of links lose theirs. The best container is the article,
 together with siblings that score well themselves. An ``article`` or ``main``
 element around it is taken whole. Menus, forms, adverts, comments and the like
-never take part.
+never take part. What is only named like an advert or a widget does, if it holds
+most of the page's text.
 """
 
 from __future__ import annotations
@@ -25,30 +26,39 @@ RAW = frozenset(["script", "style", "textarea", "title", "noscript", "iframe"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp
     small span strike strong sub sup time tt u var wbr""".split())
-#: Words in a class, id or role that mark what isn't part of an article.
+#: Words of which the classes, ids and roles consist that mark what isn't part of an article.
 NOISE = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie
     cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login
-    comment comments commentlist disqus respond replies reply share sharing social related recommended
+    share sharing social related recommended
     recommendations widget breadcrumb breadcrumbs pagination pager toolbar search dialog complementary contentinfo
     navigation""".split())
+#: The same for what readers wrote, which can be longer than the article.
+COMMENTS = frozenset("comment comments commentlist disqus respond replies reply".split())
 #: The same, unless the element also calls itself content.
 LAYOUT = frozenset("nav navbar menu sidebar header footer masthead topbar aside".split())
 CONTENT = frozenset("content article post main entry story text body".split())
+#: Words that say nothing more about an element when they stand beside one of the above.
+PLAIN = CONTENT | frozenset("""site page global top bottom left right primary secondary box block area section container
+    wrapper wrap inner outer holder panel bar list item items group row links link button buttons icons form posts
+    articles stories news""".split())
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: Elements that end an open element of the first kind.
 ENDS_P = frozenset("""p div ul ol dl table section article main h1 h2 h3 h4 h5 h6 pre blockquote hr form header footer
     nav aside address figure figcaption fieldset details""".split())
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
                         | <(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S | re.X)
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_LABEL = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "skipped", "marked", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, marked: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        #: The innermost element around this one, or itself, that is named like noise.
+        self.marked = self if marked else parent and parent.marked
         self.points, self.chars, self.linked = 0.0, 0, 0
 
     def path(self):
@@ -58,20 +68,51 @@ class Element:
             at = at.parent
 
 
-def _is_noise(tag: str, attributes: str, parent: Element) -> bool:
+def _noise(tag: str, attributes: str, parent: Element) -> tuple[bool, bool]:
+    """Whether an element is never part of an article, and whether it is named like something that isn't.
+
+    Only whole names count: "cookie-notice" does, "has-comments" and "search-algorithms" don't.
+    """
     inside = any(e.tag in ("article", "main") for e in parent.path())
     if tag in SKIPPED or tag == "header" and not inside or _HIDDEN.search(attributes):
-        return True
+        return True, False
     if tag in ("html", "body", "article", "main") or tag in INLINE:
-        return False
-    names = {w for m in _LABEL.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-    return bool(names & NOISE) or bool(names & LAYOUT) and not names & CONTENT and not (inside and "header" in names)
+        return False, False
+    # The id of a heading comes from its title.
+    names = [set(re.findall("[a-z]+", name)) for m in _LABEL.findall(attributes) if m[0].lower() != "id" or tag not in HEADINGS
+             for name in "".join(m[1:]).lower().split()]
+    whole = [words for words in names if words <= NOISE | COMMENTS | LAYOUT | PLAIN]
+    layout = any(words & LAYOUT for words in whole) and tag not in HEADINGS and not any(words & CONTENT for words in names)
+    return (any(words & COMMENTS for words in whole),
+            any(words & NOISE for words in whole) or layout and not (inside and any("header" in words for words in names)))
+
+
+def _unmarked(found: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside elements named like noise, unless such an element holds most of the text.
+
+    All blocks, if there are no others.
+    """
+    held: dict[Element, int] = {}
+    for box, text, linked in found:
+        mark = box.marked
+        while mark:
+            held[mark] = held.get(mark, 0) + len(text) - linked
+            mark = mark.parent.marked
+    half = sum(len(text) - linked for _, text, linked in found) / 2
+    noise = {mark for mark, chars in held.items() if chars <= half}
+
+    def is_free(mark):
+        while mark and mark not in noise:
+            mark = mark.parent.marked
+        return not mark
+
+    return [block for block in found if is_free(block[0].marked)] or found
 
 
-def blocks(html: str) -> list[tuple[Element, str]]:
-    """``(containing element, text)`` of each block outside skipped elements, in page order."""
+def blocks(html: str) -> list[tuple[Element, str, int]]:
+    """``(containing element, text, characters in links)`` of each block that can be part of an article, in page order."""
     at = Element("", None, False)
-    found: list[tuple[Element, str]] = []
+    found: list[tuple[Element, str, int]] = []
     pieces: list[tuple[str, bool]] = []
     place = 0
 
@@ -79,11 +120,7 @@ def blocks(html: str) -> list[tuple[Element, str]]:
         text = " ".join("".join(t for t, _ in pieces).split())
         if text:
             box = next(e for e in at.path() if e.tag not in INLINE)
-            found.append((box, text))
-            linked = sum(len(t) for t, in_link in pieces if in_link)
-            for e in box.path():
-                e.chars += len(text)
-                e.linked += min(linked, len(text))
+            found.append((box, text, min(sum(len(t) for t, in_link in pieces if in_link), len(text))))
         pieces.clear()
 
     def add(text):
@@ -122,25 +159,28 @@ def blocks(html: str) -> list[tuple[Element, str]]:
                 break
             if e.tag not in INLINE and e.tag != "p":
                 break
-        at = Element(tag, at, at.skipped or _is_noise(tag, attributes, at))
+        at = Element(tag, at, *((True, False) if at.skipped else _noise(tag, attributes, at)))
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, place)
             place = end.end() if end else len(html)
             at = at.parent
     flush()
-    return found
+    return _unmarked(found)
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by empty lines; empty if the page has no text."""
     found = blocks(html or "")
     boxes = {}
-    for box, text in found:
+    for box, text, linked in found:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         holder = box.parent if box.tag in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6") else box
         for level, e in enumerate((holder or box).path()):
             e.points += points / (1, 2, 6, 9, 12)[min(level, 4)]
             boxes[id(e)] = e
+        for e in box.path():
+            e.chars += len(text)
+            e.linked += linked
     if not boxes:
         return ""
     score = lambda e: e.points * (1 - e.linked / max(e.chars, 1))
@@ -152,9 +192,9 @@ def main_text(html: str | None) -> str:
         top, limit = best, max(10, 0.2 * score(best))
         siblings = {id(e) for e in boxes.values() if e.parent is top.parent and score(e) >= limit}
         # Headings and paragraphs beside the container have no box of their own.
-        siblings |= {id(box) for box, text in found if box.parent is top.parent and box.linked < 0.25 * box.chars
+        siblings |= {id(box) for box, text, _ in found if box.parent is top.parent and box.linked < 0.25 * box.chars
                      and (box.tag in ("h1", "h2") or box.tag == "p" and len(text) > 80)}
-    return "\n\n".join(text for box, text in found if any(e is top or id(e) in siblings for e in box.path()))
+    return "\n\n".join(text for box, text, _ in found if any(e is top or id(e) in siblings for e in box.path()))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

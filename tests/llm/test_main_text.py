@@ -17,6 +17,12 @@ PAGES = {
     <form><p>{LONG}</p></form></body>""": f"About\n\n{LONG}\n\n1 < 2 and a < b",
     f"<div><ul><li><a href='1'>{LONG}</a></li></ul></div><div><p>{LONG}</p><p>{LONG} It ends.</p></div>":
         f"{LONG}\n\n{LONG} It ends.",
+    # Names that only contain a word for noise, and a whole article in something named like a widget.
+    f"""<article class="post has-comments"><h2 id="related-work">Related</h2><section id="search-algorithms"><p>{LONG}</p>
+    </section><div class="elementor-widget-container"><p>Be.</p></div><div class="share-buttons">Send</div></article>""":
+        f"Related\n\n{LONG}\n\nBe.",
+    f"""<div class="widget"><h1 id="notices">Notices</h1><p>{LONG}</p><p>{LONG}</p><div class="promo">Buy</div></div>
+    <div class="post-comments"><p>{LONG * 9}</p></div><div class="widget">{LONG}</div>""": f"Notices\n\n{LONG}\n\n{LONG}",
     "just text": "just text", "": "", None: "", "<p": "<p", "<script>x": "", "<b><i></b></i>": "", "</p></div>x": "x",
 }
 
