@@ -3,7 +3,7 @@
 A page becomes a tree of elements. Each paragraph earns points for its length
 and commas; its parent gets them in full, further ancestors less and less, and
 containers full of links lose theirs. The best container is the article,
-together with siblings that score well themselves. An ``article`` or ``main``
+together with everything beside it that isn't mostly links. An ``article`` or ``main``
 element around it is taken whole. Menus, forms, adverts, comments and the like
 never take part. What is only named like an advert or a widget does, if it holds
 most of the page's text.
@@ -168,6 +168,14 @@ def blocks(html: str) -> list[tuple[Element, str, int]]:
     return _unmarked(found)
 
 
+def _is_beside(box: Element, around: Element | None, best: Element, is_prose: bool) -> bool:
+    """Whether a block stands in ``best``, or in or as a part of ``around`` that isn't mostly links."""
+    if box is around:
+        return is_prose
+    part = next((e for e in box.path() if e is best or e.parent is around), None)
+    return part is best or part is not None and 2 * part.linked < part.chars
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by empty lines; empty if the page has no text."""
     found = blocks(html or "")
@@ -187,14 +195,10 @@ def main_text(html: str | None) -> str:
     best = max(boxes.values(), key=score)
     whole = [e for e in best.path() if e.tag in ("article", "main")]
     if whole:
-        top, siblings = whole[0], set()
-    else:
-        top, limit = best, max(10, 0.2 * score(best))
-        siblings = {id(e) for e in boxes.values() if e.parent is top.parent and score(e) >= limit}
-        # Headings and paragraphs beside the container have no box of their own.
-        siblings |= {id(box) for box, text, _ in found if box.parent is top.parent and box.linked < 0.25 * box.chars
-                     and (box.tag in ("h1", "h2") or box.tag == "p" and len(text) > 80)}
-    return "\n\n".join(text for box, text, _ in found if any(e is top or id(e) in siblings for e in box.path()))
+        return "\n\n".join(text for box, text, _ in found if whole[0] in box.path())
+    # Short paragraphs, headings, lists and sections beside the container belong to the article too.
+    around = best.parent
+    return "\n\n".join(text for box, text, linked in found if _is_beside(box, around, best, 2 * linked < len(text)))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,10 @@ PAGES = {
         f"Related\n\n{LONG}\n\nBe.",
     f"""<div class="widget"><h1 id="notices">Notices</h1><p>{LONG}</p><p>{LONG}</p><div class="promo">Buy</div></div>
     <div class="post-comments"><p>{LONG * 9}</p></div><div class="widget">{LONG}</div>""": f"Notices\n\n{LONG}\n\n{LONG}",
+    # Short parts of an article beside its main block.
+    f"""<div><p>Lead.</p><ul><li><a href=1>Menu</a></li></ul><div>{f"<p>{LONG}</p>" * 6}</div><h3>More</h3><ul><li>One</li></ul>
+    <blockquote>Said.</blockquote><div><p>Last.</p></div>The end.</div>""":
+        "Lead.\n\n" + f"{LONG}\n\n" * 6 + "More\n\nOne\n\nSaid.\n\nLast.\n\nThe end.",
     "just text": "just text", "": "", None: "", "<p": "<p", "<script>x": "", "<b><i></b></i>": "", "</p></div>x": "x",
 }
 
