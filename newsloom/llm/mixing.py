@@ -7,6 +7,10 @@ becomes 0 or 1, and goes on with the next document. Two chances are left open
 for each block of rows. Open ones from all blocks meet again in further
 flights, until at most two are left for each source; these land on the choice
 that misses the target least.
+
+The flight hardly moves the chance of a document far longer than the others,
+and nothing could make up for it at the end. Such documents are settled before,
+and the others share what is left of the target.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ WEIGHTS = (5, 2, 1)
 #: Words in the mix for each word in the corpus, and the most copies of a document.
 VOLUME, MOST_COPIES = 1.5, 2
 BLOCK_ROWS = 50_000
+#: A document is very long if this many times its squared size is more than the squares of all that aren't longer.
+OUTWEIGHS = 64
 
 
 def _count_words(offsets: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
@@ -89,6 +95,52 @@ def fly(sizes: list[float], chances: list[float], draw: np.random.Generator) ->
     return active
 
 
+def _very_long(sized: DataFrame) -> DataFrame:
+    """``(name, longest)``: the size above which a source's documents are very long.
+
+    They are few in any source, as each adds a part to the sum of squares.
+    """
+    square = F.col("size").cast("double") * F.col("size")
+    smaller = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    counted = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("times")).withColumn(
+        "others", F.coalesce(F.sum(F.col("times") * square).over(smaller), F.lit(0)) + (F.col("times") - 1) * square)
+    return counted.groupBy(F.col("source").alias("name")).agg(
+        F.coalesce(F.max(F.when(OUTWEIGHS * square <= F.col("others"), F.col("size"))), F.lit(0)).alias("longest"))
+
+
+def settle(sizes: list[int], total: int, target: float, draw: np.random.Generator) -> list[int]:
+    """Copies of a source's very long documents, longest first, such that its others can still meet the target.
+
+    Where possible, they do so with the numbers of copies that all documents would have had.
+    """
+    least = min(int(target / total), MOST_COPIES - 1) if total else 0
+    copies = []
+    for size, coin in zip(sizes, draw.random(len(sizes)).tolist()):
+        share, total = target / total, total - size
+        drawn = int(share) + (coin < share - int(share))
+
+        def cost(k):
+            left = target - k * size
+            beyond = lambda low, high: round(max(low * total - left, left - high * total, 0), 3)
+            return beyond(0, MOST_COPIES), not least <= k <= least + 1, beyond(least, least + 1), abs(k - drawn)
+
+        copies.append(min(range(MOST_COPIES + 1), key=cost))
+        target -= copies[-1] * size
+    return copies
+
+
+def _settled(units: DataFrame) -> DataFrame:
+    """The very long documents with their copies as ``sure``."""
+    def run(source: pa.Table) -> pa.Table:
+        source = source.sort_by([("size", "descending"), ("draw", "ascending"), ("key", "ascending")])
+        first = source.slice(0, 1).to_pylist()[0]
+        copies = settle(source.column("size").to_pylist(), first["source_size"], first["target"],
+                        np.random.default_rng(first["draw"] & (1 << 63) - 1))
+        return source.set_column(source.column_names.index("sure"), "sure", pa.array(copies, pa.int32()))
+
+    return units.groupBy("source").applyInArrow(run, units.schema)
+
+
 def _flight(units: DataFrame, last: bool) -> DataFrame:
     """One flight in each block of rows; the ``last`` one also lands."""
     def run(block: pa.Table) -> pa.Table:
@@ -112,12 +164,21 @@ def mix(sized: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     Returns ``(key, size, source_size, target, copies)``. The choice depends
     only on the rows, not on how they are stored.
     """
-    targets = stored(source_targets(sized), "targets")
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    named = targets.withColumnRenamed("source", "name")
-    units = sized.join(broadcast_if_small(named), F.col("source").eqNullSafe(F.col("name"))).select(
-        "key", "source", "size", "source_size", "target", F.floor(share).cast("int").alias("sure"),
-        (share - F.floor(share)).alias("chance"), F.xxhash64("key", "size").alias("draw"),
+    targets = stored(source_targets(sized).join(_very_long(sized), F.col("source").eqNullSafe(F.col("name")))
+                     .drop("source"), "targets")
+    rows = sized.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("name"))).withColumn(
+        "draw", F.xxhash64("key", "size"))
+    columns = ["key", "size", "source_size", "target"]
+    long = stored(_settled(rows.where("size > longest").select("source", *columns, "draw", F.lit(0).alias("sure"))), "long")
+    taken = long.groupBy(F.col("source").alias("long_source")).agg(
+        F.sum("size").alias("long_size"), F.sum(F.col("size") * F.col("sure")).alias("long_taken"))
+    shares = stored(targets.join(taken, F.col("name").eqNullSafe(F.col("long_source")), "left").select(
+        F.col("name").alias("named"), (F.col("source_size") - F.coalesce("long_size", F.lit(0))).alias("left_size"),
+        (F.col("target") - F.coalesce("long_taken", F.lit(0))).alias("left_target")), "shares")
+    share = F.when(F.col("left_size") > 0, F.least(F.greatest(F.col("left_target") / F.col("left_size"), F.lit(0.0)),
+                                                   F.lit(float(MOST_COPIES)))).otherwise(0.0)
+    units = rows.where("size <= longest").join(broadcast_if_small(shares), F.col("source").eqNullSafe(F.col("named"))).select(
+        "source", *columns, F.floor(share).cast("int").alias("sure"), (share - F.floor(share)).alias("chance"), "draw",
         F.ceil(F.col("rows") / block_rows).alias("blocks"))
     blocks = targets.agg(F.max(F.ceil(F.col("rows") / block_rows))).first()[0] or 1
     settled = []
@@ -132,10 +193,10 @@ def mix(sized: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         # Each block leaves two rows at most, so the next round has fewer blocks.
         units = flown.where(open_chance).withColumn("blocks", F.ceil(2 * F.col("blocks") / block_rows))
         blocks = -(-2 * blocks // block_rows)
-    columns = ["key", "size", "source_size", "target", (F.col("sure") + F.col("chance").cast("int")).alias("copies")]
-    result = flown.select(*columns)
-    for part in settled:
-        result = result.unionAll(part.select(*columns))
+    copies = (F.col("sure") + F.col("chance").cast("int")).alias("copies")
+    result = long.select(*columns, F.col("sure").alias("copies"))
+    for part in [*settled, flown]:
+        result = result.unionAll(part.select(*columns, copies))
     return result
 
 

@@ -69,6 +69,18 @@ def test_many_blocks_keep_totals(spark):
         assert abs(sum(r["copies"] for r in own) - share * len(own)) <= 2
 
 
+def test_very_long_documents(spark):
+    # Half of the words of a, b and c are in one document each; d has few documents at all.
+    rows = [("abc"[i % 3], 100) for i in range(3000)] + [(source, 100_000) for source in "abc"]
+    rows += [("d", size) for size in (5000, 900, 800, 30, 20, 9, 7, 5, 3, 2, 1, 0)]
+    got = mix(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "key long, source string, size long")).collect()
+    assert sorted(r["key"] for r in got) == list(range(len(rows)))
+    assert {r["copies"] for r in got} <= {0, 1, 2}
+    for source in "abcd":
+        own = [r for r in got if rows[r["key"]][0] == source]
+        assert abs(sum(r["copies"] * r["size"] for r in own) - own[0]["target"]) <= 100
+
+
 def test_empty_table(spark):
     docs = documents(spark).limit(0)
     assert document_mix(docs).count() == mixed_documents(docs).count() == 0
