@@ -50,8 +50,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 @stage
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of similar texts."""
-    return one_of_each(docs)
+    """One document of each group of texts that share four fifths of their runs of five words."""
+    return one_of_each(docs, shingle=5, percent=80)
 
 
 @stage

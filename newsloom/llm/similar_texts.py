@@ -1,4 +1,4 @@
-"""Exact Jaccard join on word 4-grams, by occurrence counting over inverted lists.
+"""Exact Jaccard join on runs of words, by occurrence counting over inverted lists.
 
 Two sets of n and m shingles with Jaccard similarity t or more share at least
 T = t * max(n, m) shingles. As in DivideSkip, each set's shingles are divided
@@ -35,25 +35,29 @@ from newsloom.llm.tables import broadcast_if_small, stored
 from newsloom.llm.words import NOT_SPACE, arrow_batch, find_words, gram_hashes, mix, runs_at, text_slices
 from newsloom.operators.fingerprints import connected_components
 
+#: Words in a shingle, and the least similarity in percent, unless others are asked for.
 SHINGLE = 4
 PERCENT = 85
 #: Short lists in which a similar pair meets at least.
 MEETINGS = 2
-#: Smaller sets can only be similar to equal ones: 5 of 6 shingles are under 85%.
-SMALLEST = 6
 #: Shingles counted together when looking for long lists, and list lengths kept.
 COUNTED = 4_000_000
 LONG_LISTS = 1_000_000
 
 
-def _shingle_sets(column: pa.Array):
+def _smallest(percent: int) -> int:
+    """Smaller sets can only be similar to equal ones: 5 of 6 shingles are under 85%."""
+    return -(-percent // max(100 - percent, 1))
+
+
+def _shingle_sets(column: pa.Array, shingle: int):
     """``(row, sorted distinct shingle hashes)`` of each text that has words."""
     for first, offsets, data in text_slices(column):
         words = find_words(offsets, data, NOT_SPACE, lower=True)
-        hashes, at = gram_hashes(words, SHINGLE)
+        hashes, at = gram_hashes(words, shingle)
         cuts = np.searchsorted(at, words.first)
         for row, count in enumerate(words.per_row.tolist()):
-            if count >= SHINGLE:
+            if count >= shingle:
                 found = np.sort(hashes[cuts[row]:cuts[row + 1]])
                 fresh = np.empty(len(found), bool)
                 fresh[0] = True
@@ -67,7 +71,7 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(np.add.reduce(mix(shingles), dtype=np.uint64).view(np.int64))
 
 
-def _describe(docs: DataFrame) -> DataFrame:
+def _describe(docs: DataFrame, shingle: int) -> DataFrame:
     """Set size and id of every text, and shingles seen repeatedly with their counts."""
     names = ["doc_id", "text_key", "n_shingles", "set_id", "shingle", "times"]
 
@@ -81,7 +85,7 @@ def _describe(docs: DataFrame) -> DataFrame:
         seen, parts, held = set(), [], 0
         for batch in batches:
             sizes, ids = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            for row, shingles in _shingle_sets(batch.column(2)):
+            for row, shingles in _shingle_sets(batch.column(2), shingle):
                 sizes[row], ids[row] = len(shingles), _set_id(shingles)
                 if ids[row] not in seen:
                     seen.add(ids[row])
@@ -107,9 +111,10 @@ def _long_lists(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], counts.column("times").to_numpy()[order]
 
 
-def _short_lists(docs: DataFrame, long_lists: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _short_lists(docs: DataFrame, long_lists: tuple[np.ndarray, np.ndarray], shingle: int, percent: int) -> DataFrame:
     """``(shingle, set_id, size, place)`` for the shortest lists of each set."""
     shared = docs.sparkSession.sparkContext.broadcast(long_lists)
+    smallest = _smallest(percent)
 
     def run(batches):
         known, length = shared.value
@@ -119,12 +124,12 @@ def _short_lists(docs: DataFrame, long_lists: tuple[np.ndarray, np.ndarray]) ->
         seen = set()
         for batch in batches:
             chosen, ids, sizes = [], [], []
-            for _, shingles in _shingle_sets(batch.column(2)):
+            for _, shingles in _shingle_sets(batch.column(2), shingle):
                 size, key = len(shingles), _set_id(shingles)
-                if size < SMALLEST or key in seen:
+                if size < smallest or key in seen:
                     continue
                 seen.add(key)
-                wanted = min(size, size - (PERCENT * size + 99) // 100 + MEETINGS)
+                wanted = min(size, size - (percent * size + 99) // 100 + MEETINGS)
                 lengths = np.zeros(size, np.int64)
                 asked = np.flatnonzero(maybe[shingles & low])
                 if len(asked):
@@ -143,12 +148,12 @@ def _short_lists(docs: DataFrame, long_lists: tuple[np.ndarray, np.ndarray]) ->
     return docs.mapInArrow(run, "shingle long, set_id long, size long, place long")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """``(set_id, shingles)`` of the classes whose text keys are ``wanted``."""
     def run(batches):
         seen = set()
         for batch in batches:
-            for _, shingles in _shingle_sets(batch.column(2)):
+            for _, shingles in _shingle_sets(batch.column(2), shingle):
                 key = _set_id(shingles)
                 if key not in seen:
                     seen.add(key)
@@ -160,10 +165,10 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         F.first("shingles").alias("shingles"))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, keys: DataFrame, name: str, shingle: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: set ids) whose exact similarity is high enough."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = stored(_sets(docs, stored(keys.join(members, "set_id").select("text_key"), f"{name}-wanted")), f"{name}-sets")
+    sets = stored(_sets(docs, stored(keys.join(members, "set_id").select("text_key"), f"{name}-wanted"), shingle), f"{name}-sets")
 
     def run(batches):
         for batch in batches:
@@ -176,7 +181,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, keys: DataFrame, name: str) -> D
                 x, y = (x, y) if len(x) < len(y) else (y, x)
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 both = int(np.count_nonzero(y[at] == x))
-                similar[row] = 100 * both >= PERCENT * (len(x) + len(y) - both)
+                similar[row] = 100 * both >= percent * (len(x) + len(y) - both)
             yield arrow_batch([batch.column(0).filter(pa.array(similar)), batch.column(1).filter(pa.array(similar))],
                               ["a", "b"])
 
@@ -185,10 +190,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, keys: DataFrame, name: str) -> D
     return stored(joined.select("a", "b", "left", "right").mapInArrow(run, "a long, b long"), name)
 
 
-#: The least number of shingles that similar sets of these sizes share, and
-#: whether a meeting leaves room for them.
-_NEEDED = f"ceil({PERCENT} * (size_a + size_b) / {100 + PERCENT})"
-_ROOM = f"least(size_a - place_a, size_b - place_b) + {MEETINGS} > {_NEEDED}"
+def _room(percent: int) -> str:
+    """Whether a meeting leaves room for the least number of shingles that similar sets of these sizes share."""
+    needed = f"ceil({percent} * (size_a + size_b) / {100 + percent})"
+    return f"least(size_a - place_a, size_b - place_b) + {MEETINGS} > {needed}"
 
 
 def _side(member: str, side: str) -> list[F.Column]:
@@ -211,10 +216,10 @@ def _heads(links: DataFrame) -> DataFrame:
     return near.unionByName(own).groupBy("set_id").agg(F.max_by("other", F.struct("links", "other")).alias("head"))
 
 
-def similar_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
+def similar_sets(docs: DataFrame, described: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``(set_id, group_id)`` of each class of equal sets that is similar to another."""
     keys = described.where("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
-    short = stored(_short_lists(docs, _long_lists(described)), "short-lists")
+    short = stored(_short_lists(docs, _long_lists(described), shingle, percent), "short-lists")
     shared = (short.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("greatest"))
               .where("least < greatest").select("shingle"))
     # The shared shingles grow with the corpus, so this is a shuffle join at any size.
@@ -222,8 +227,8 @@ def similar_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
 
     typical = lists.groupBy("shingle").agg(F.min(F.struct("place", "set_id", "size")).alias("head"))
     to_head = (lists.join(typical, "shingle").where("set_id != head.set_id")
-               .select(*_side("head.", "a"), *_side("", "b")).where(_ROOM))
-    linked = _similar(stored(_met(to_head), "head-pairs"), docs, keys, "head-links")
+               .select(*_side("head.", "a"), *_side("", "b")).where(_room(percent)))
+    linked = _similar(stored(_met(to_head), "head-pairs"), docs, keys, "head-links", shingle, percent)
 
     # Classes linked to one head are known to be connected. In each list, those
     # that are not under its most frequent head are compared with the rest.
@@ -235,20 +240,21 @@ def similar_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     open_lists = headed.join(main, "shingle")
     left = open_lists.where("head != main").select("shingle", *_side("", "a"), F.col("head").alias("head_a"))
     right = open_lists.select("shingle", *_side("", "b"), F.col("head").alias("head_b"), "main")
-    apart = left.join(right, "shingle").where(f"head_a != head_b and (head_b = main or a < b) and {_ROOM}")
-    more = _similar(stored(_met(apart), "open-pairs"), docs, keys, "open-links")
+    apart = left.join(right, "shingle").where(f"head_a != head_b and (head_b = main or a < b) and {_room(percent)}")
+    more = _similar(stored(_met(apart), "open-pairs"), docs, keys, "open-links", shingle, percent)
 
     links = linked.unionByName(more).select(F.col("a").alias("left_id"), F.col("b").alias("right_id"))
     return connected_components(links).select(F.col("id").alias("set_id"), F.col("cluster_id").alias("group_id"))
 
 
-def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: one row for each document.
 
     Words are runs of anything but ASCII white space, without regard to the
-    case of A to Z. A document's set holds its distinct runs of four words;
-    fewer words count as one run. Documents are linked when their sets have a
-    Jaccard similarity of at least 0.85, and ``component_id`` is the smallest
+    case of A to Z. A document's set holds its distinct runs of ``shingle``
+    words; fewer words count as one run. Documents are linked when their sets
+    have a Jaccard similarity of at least ``percent`` (over 50), and ``component_id`` is the smallest
     id that links lead to.
 
     Null and blank texts have no shingles and are linked with nothing. Rows
@@ -257,9 +263,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     plain = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
                         F.col(text_col).alias("text"))
-    described = stored(_describe(plain), "described")
+    described = stored(_describe(plain, shingle), "described")
     texts = described.where("n_shingles is not null").select("doc_id", "n_shingles", "set_id")
-    groups = similar_sets(plain, described)
+    groups = similar_sets(plain, described, shingle, percent)
     classes = texts.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("texts"))
     grouped = stored(classes.join(groups, "set_id", "left").where("texts > 1 or group_id is not null")
@@ -270,14 +276,14 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document left of each group of similar texts.
 
     The one with the smallest id stays. Documents without words all stay.
     """
     row = "_similar_row"
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    groups = similar_texts(numbered, id_col=row)
+    groups = similar_texts(numbered, id_col=row, shingle=shingle, percent=percent)
     # Row numbers follow the input; the id decides, then the number.
     order = numbered.select(F.col(row).alias("row"), "doc_id").join(
         groups.withColumnRenamed("doc_id", "row").where("n_shingles > 0"), "row")
