@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.llm import contamination, main_text, mixing, private_data, repetition, shards
+from newsloom.llm import contamination, main_text, manifest, mixing, private_data, repetition, shards
 from newsloom.llm import quality as good_texts
 from newsloom.llm import similar_texts as similarity
 from newsloom.llm import toxicity as toxic_texts
@@ -62,3 +62,8 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.page_texts(table(spark, data_dir, "pages"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest and proof in the Merkle manifest of all documents."""
+    return manifest.document_manifest(table(spark, data_dir, "documents"))
