@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.llm import contamination, main_text, manifest, mixing, private_data, repetition, shards
+from newsloom.llm import contamination, divergence, main_text, manifest, mixing, private_data, repetition, shards
 from newsloom.llm import quality as good_texts
 from newsloom.llm import similar_texts as similarity
 from newsloom.llm import toxicity as toxic_texts
@@ -67,3 +67,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's digest and proof in the Merkle manifest of all documents."""
     return manifest.document_manifest(table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of each source differs from that of others in its language."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
