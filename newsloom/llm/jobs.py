@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.llm import contamination, divergence, main_text, manifest, mixing, private_data, repetition, shards
+from newsloom.llm import (contamination, divergence, language_model, main_text, manifest, mixing, private_data, repetition,
+                          shards)
 from newsloom.llm import quality as good_texts
 from newsloom.llm import similar_texts as similarity
 from newsloom.llm import toxicity as toxic_texts
@@ -72,3 +73,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the word use of each source differs from that of others in its language."""
     return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document's text under a language model of the corpus."""
+    return language_model.text_likelihood(table(spark, data_dir, "documents"))
