@@ -27,9 +27,9 @@ from newsloom.llm.words import arrow_batch, find_words, mix, text_slices
 #: Terms in a shard, and terms sent to every executor at a time (about 20 bytes each).
 SHARD_TERMS, BROADCAST_TERMS = 250_000, 4_000_000
 #: Slots that a task keeps counts for; those of further sources are passed on text by text.
-DENSE_SLOTS = 8_000_000
+DENSE_SLOTS = 4_000_000
 #: Counts compared in one task: sources times terms.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 400_000
 LEAST_DOCUMENTS, TOP_TERMS = 3, 200
 
 _BYTES = np.arange(256)

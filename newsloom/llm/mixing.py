@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.tables import broadcast_if_small, stored
-from newsloom.llm.words import NOT_SPACE, map_slices, totals
+from newsloom.llm.words import NOT_SPACE, free_name, map_slices, totals
 
 WEIGHTS = (5, 2, 1)
 #: Words in the mix for each word in the corpus, and the most copies of a document.
@@ -162,12 +162,14 @@ def mix(sized: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Copies of each row of ``(key, source, size)`` for the mix.
 
     Returns ``(key, size, source_size, target, copies)``. The choice depends
-    only on the rows, not on how they are stored.
+    only on the rows, not on how they are stored. A column ``draw`` may hold
+    the hashes that decide instead of those of key and size.
     """
     targets = stored(source_targets(sized).join(_very_long(sized), F.col("source").eqNullSafe(F.col("name")))
                      .drop("source"), "targets")
-    rows = sized.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "draw", F.xxhash64("key", "size"))
+    rows = sized.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("name")))
+    if "draw" not in sized.columns:
+        rows = rows.withColumn("draw", F.xxhash64("key", "size"))
     columns = ["key", "size", "source_size", "target"]
     long = stored(_settled(rows.where("size > longest").select("source", *columns, "draw", F.lit(0).alias("sure"))), "long")
     taken = long.groupBy(F.col("source").alias("long_source")).agg(
@@ -200,10 +202,13 @@ def mix(sized: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return result
 
 
-def word_counts(docs: DataFrame, key: str) -> DataFrame:
-    """``(key, source, size)``: the number of words of each document; null texts have none."""
-    kept = docs.select(F.col(key).alias("key"), F.col("source").cast("string").alias("source"), "text")
-    return map_slices(kept, ["key", "source"], "text", _count_words, "key long, source string, size long")
+def word_counts(docs: DataFrame, key: str, draw: F.Column | None = None) -> DataFrame:
+    """``(key, source, size)``, and ``draw`` if given: the number of words of each document; null texts have none."""
+    more = {} if draw is None else {"draw": draw}
+    kept = docs.select(F.col(key).alias("key"), F.col("source").cast("string").alias("source"),
+                       *(value.alias(name) for name, value in more.items()), "text")
+    return map_slices(kept, ["key", "source", *more], "text", _count_words,
+                      ", ".join(["key long", "source string", *(f"{name} long" for name in more), "size long"]))
 
 
 def document_mix(docs: DataFrame) -> DataFrame:
@@ -219,9 +224,12 @@ def document_mix(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with all their columns."""
-    row = "_mix_row"
+    """The documents of the mix, each as often as it is taken, with all their columns.
+
+    Ids, texts and sources decide, however the rows are stored.
+    """
+    row, copy = free_name("mix_row", docs.columns), free_name("mix_copy", docs.columns)
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mixed")
-    copies = mix(stored(word_counts(numbered, row), "sizes")).where("copies > 0").select(
-        F.col("key").alias(row), F.expr("sequence(1, copies)").alias("_mix_copies"))
-    return numbered.join(copies, row).select(*docs.columns, F.explode("_mix_copies").alias("_mix_copy")).drop("_mix_copy")
+    sized = stored(word_counts(numbered, row, F.xxhash64("doc_id", "text", "source")), "sizes")
+    copies = mix(sized).where("copies > 0").select(F.col("key").alias(row), F.expr("sequence(1, copies)").alias(copy))
+    return numbered.join(copies, row).withColumn(copy, F.explode(copy)).drop(row, copy)

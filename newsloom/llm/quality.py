@@ -21,6 +21,8 @@ from newsloom.llm.words import NOT_SPACE, arrow_batch, find_words, map_slices, r
 NEIGHBOURS = 4_000
 FORMS, TERMS = 512, 1024
 DIMENSIONS = 48
+#: Documents compared with all neighbours at a time, however short they are.
+BLOCK_DOCUMENTS = 500
 VOTERS = 15
 SHARPNESS = 12
 THRESHOLD = 0.7
@@ -63,7 +65,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = NEIGHBOURS) -> tuple[np.
         counts, known = [np.zeros((0, TERMS), np.float32)], []
         for batch in batches:
             known += batch.column(0).to_pylist()
-            counts += [term_counts(offsets, data) for _, offsets, data in text_slices(batch.column(1))]
+            counts += [term_counts(offsets, data)
+                       for _, offsets, data in text_slices(batch.column(1), slice_rows=BLOCK_DOCUMENTS)]
         counts = np.concatenate(counts)
         seen = (counts > 0).sum(0)
         rarity = np.log((1 + len(counts)) / (1 + seen)) + 0.3
@@ -111,7 +114,7 @@ def quality(docs: DataFrame, labels: DataFrame, rows: int = NEIGHBOURS, scored:
 
     kinds = dict(scored.dtypes)
     schema = ", ".join([*(f"{c} {kinds[c]}" for c in carry), "score double", "predicted int"])
-    return map_slices(scored, carry, text_col, score, schema)
+    return map_slices(scored, carry, text_col, score, schema, BLOCK_DOCUMENTS)
 
 
 def quality_of_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.tables import stored
+from newsloom.llm.words import free_name
 
 SHARDS = 16
 ROUNDS = 6
@@ -94,9 +95,10 @@ def shuffled(rows: DataFrame, order: list[F.Column], shards: int = SHARDS, seed:
     own slot. Columns named like the new ones are replaced.
     """
     rows = rows.drop(shard, slot)
-    numbered = numbered_rows(rows, order, f"{slot}_number", "numbered")
-    permuted = Permutation(rows.sparkSession, numbered.count(), seed).place(F.col(f"{slot}_number"))
-    return (numbered.withColumn(slot, permuted).drop(f"{slot}_number")
+    number = free_name("row_number", rows.columns)
+    numbered = numbered_rows(rows, order, number, "numbered")
+    permuted = Permutation(rows.sparkSession, numbered.count(), seed).place(F.col(number))
+    return (numbered.withColumn(slot, permuted).drop(number)
             .withColumn(shard, (F.col(slot) % shards).cast("int"))
             .withColumn(slot, F.floor(F.col(slot) / shards).cast("long")))
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.tables import broadcast_if_small, stored
-from newsloom.llm.words import NOT_SPACE, arrow_batch, find_words, gram_hashes, mix, runs_at, text_slices
+from newsloom.llm.words import NOT_SPACE, arrow_batch, find_words, free_name, gram_hashes, mix, runs_at, text_slices
 from newsloom.operators.fingerprints import connected_components
 
 #: Words in a shingle, and the least similarity in percent, unless others are asked for.
@@ -281,7 +281,7 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
 
     The one with the smallest id stays. Documents without words all stay.
     """
-    row = "_similar_row"
+    row = free_name("similar_row", docs.columns)
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     groups = similar_texts(numbered, id_col=row, shingle=shingle, percent=percent)
     # Row numbers follow the input; the id decides, then the number.
@@ -292,4 +292,4 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
         F.count(F.lit(1)).alias("members")).where("members > 1").select("component_id", "kept.row")
     dropped = stored(groups.join(broadcast_if_small(stored(extra, "kept")), "component_id")
                      .where("doc_id != row").select(F.col("doc_id").alias(row)), "dropped")
-    return numbered.join(broadcast_if_small(dropped), row, "left_anti").select(*docs.columns)
+    return numbered.join(broadcast_if_small(dropped), row, "left_anti").drop(row)

@@ -53,11 +53,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES,
+                slice_rows: int = 1 << 31) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, row offsets, bytes)`` for runs of rows of a string column.
 
-    Null texts count as empty. A slice holds about ``slice_bytes``; a longer
-    text gets a slice of its own.
+    Null texts count as empty. A slice holds about ``slice_bytes`` and at most
+    ``slice_rows`` rows; a longer text gets a slice of its own.
     """
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -68,7 +69,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     first = 0
     while first < len(column):
         last = int(np.searchsorted(at, at[first] + slice_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + slice_rows, len(column))
         yield first, at[first:last + 1] - at[first], raw[at[first]:at[last]]
         first = last
 
@@ -152,7 +153,8 @@ def totals(per_item: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(per_item, dtype=np.int64)))[cuts])
 
 
-def map_slices(docs: DataFrame, keep: list[str], text: str, make: Callable, schema: str) -> DataFrame:
+def map_slices(docs: DataFrame, keep: list[str], text: str, make: Callable, schema: str,
+               slice_rows: int = 1 << 31) -> DataFrame:
     """Run ``make(offsets, bytes) -> columns`` over every text, without a shuffle.
 
     The columns ``keep`` come first in the result, unchanged, and those that
@@ -160,10 +162,11 @@ def map_slices(docs: DataFrame, keep: list[str], text: str, make: Callable, sche
     """
     def run(batches):
         for batch in batches:
-            for first, offsets, data in text_slices(batch.column(len(keep))):
+            for first, offsets, data in text_slices(batch.column(len(keep)), slice_rows=slice_rows):
                 rows = len(offsets) - 1
                 kept = [batch.column(k).slice(first, rows) for k in range(len(keep))]
                 yield arrow_batch(kept + list(make(offsets, data)), names)
+        pa.default_memory_pool().release_unused()
 
     names = [part.split()[0] for part in schema.split(", ")]
     return docs.select(*keep, F.col(text).alias("_whole_text")).mapInArrow(run, schema)
@@ -177,3 +180,10 @@ def with_plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with columns named ``c0``, ``c1``, ... and the new name of each old one."""
     names = {name: f"c{k}" for k, name in enumerate(docs.columns)}
     return docs.toDF(*names.values()), names
+
+
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, made longer until none of ``columns`` begins with it."""
+    while any(column.lower().startswith(name.lower()) for column in columns):
+        name += "_"
+    return name
