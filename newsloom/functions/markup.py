@@ -54,12 +54,15 @@ def rewrite_tag(html: Column, tag: str = "img", attr: str = "src",
     A tag needs white space after its name, so ``<img>`` stays.
     """
     tag_re = "<\\s*" + quote_regex(tag) + "\\s+"
-    # One pass over the tags, so that rewritten text is not read again: the value
-    # is set between two marks, which stay empty for a tag without the attribute.
+    # One pass over the tags, so that rewritten text is not read again: the value is
+    # set between two marks, which stay empty for a tag without the attribute. The
+    # marks are tags themselves, and what looks like one in the page is kept apart.
     either = tag_re + "(?:([^>]*?)" + quote_regex(attr) + '="([^">]+)"[^>]*|[^>]*)>'
-    marked = F.regexp_replace(html, either, "$1\u0001$2\u0002")
-    return F.regexp_replace(F.regexp_replace(marked, "\u0001\u0002", ""), "\u0001([^\u0001\u0002]+)\u0002",
-                            quote_replacement(start) + "$1" + quote_replacement(end))
+    own = F.regexp_replace(html, "\u0001", "\u0001=")
+    marked = F.regexp_replace(own, either, "$1\u0001<$2\u0001>")
+    filled = F.regexp_replace(F.replace(marked, F.lit("\u0001<\u0001>"), F.lit("")), "\u0001<((?:[^\u0001]|\u0001=)+)\u0001>",
+                              quote_replacement(start) + "$1" + quote_replacement(end))
+    return F.replace(filled, F.lit("\u0001="), F.lit("\u0001"))
 
 
 def image_source_list(html: Column, tag: str = "img", attr: str = "src") -> Column:

@@ -24,6 +24,7 @@ from newsloom.operators.sizes import broadcast_if_small
 from newsloom.plans import backfill, page_import, recommend as plan, refresh, stories, tag_index
 from newsloom.session import run_dir
 from newsloom.sources import schemas, writers
+from newsloom.sources.day_store import DayStore
 from newsloom.sources.readers import read_articles as scan_articles
 from newsloom.sources.readers import read_named, table_path, to_article_view
 from newsloom.sources.writers import write_run_partition, write_table
@@ -205,24 +206,33 @@ def duplicate_losers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- store updates and messages ----------------------------------------------
 
+def _day_store(spark: SparkSession, data_dir: str, work: str) -> DayStore:
+    """The articles as a store kept by creation day, in the folder of a run."""
+    articles = DayStore(spark, f"{work}/store")
+    articles.fill(store.distinct_articles(_raw(spark, data_dir)))
+    return articles
+
+
 def append_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store with new lists stored, written as a new snapshot."""
-    raw = _raw(spark, data_dir)
-    lists = plan.recommendation_lists(plan.prepare(raw, AS_OF))
-    out = run_dir(spark, "append_recommendations")
-    write_table(store.append_recommendations(store.distinct_articles(raw), lists)
-                .select(*schemas.RAW_ARTICLE_COLUMNS), out)
-    return spark.read.schema(schemas.RAW_ARTICLE).parquet(out).select("_id", "recList")
+    """The store with new lists stored; only the days of their articles are rewritten."""
+    work = run_dir(spark, "append_recommendations")
+    articles = _day_store(spark, data_dir, work)
+    write_table(plan.recommendation_lists(plan.prepare(articles.articles(), AS_OF)), f"{work}/lists")
+    lists = spark.read.parquet(f"{work}/lists")
+    articles.update(lists.select(F.col("anchor_id").alias("_id")), lambda rows: store.append_recommendations(
+        rows, broadcast_if_small(lists, refresh.BROADCAST_LISTS)), AS_OF - DEFAULTS.lookback_ms)
+    return articles.articles().select("_id", "recList")
 
 
 def apply_demotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store with duplicate losers back-dated, written as a new snapshot."""
-    raw = _raw(spark, data_dir)
-    losers = plan.duplicate_losers(plan.prepare(raw, AS_OF))
-    out = run_dir(spark, "apply_demotions")
-    write_table(store.apply_demotions(store.distinct_articles(raw), losers, AS_OF,
-                                      DEFAULTS.backdate_ms), out)
-    return spark.read.parquet(out).select("_id", "pubtime", "demoted")
+    """The store with duplicate losers back-dated; only the days of the losers are rewritten."""
+    work = run_dir(spark, "apply_demotions")
+    articles = _day_store(spark, data_dir, work)
+    write_table(plan.duplicate_losers(plan.prepare(articles.articles(), AS_OF)), f"{work}/losers")
+    losers = spark.read.parquet(f"{work}/losers")
+    demote = lambda rows: store.apply_demotions(rows, broadcast_if_small(losers), AS_OF, DEFAULTS.backdate_ms)
+    articles.update(losers.select(F.col("loser_id").alias("_id")), demote, AS_OF - DEFAULTS.lookback_ms)
+    return demote(articles.articles().select("_id", "pubtime")).select("_id", "pubtime", "demoted")
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,11 +244,9 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch run; returns the written next store snapshot."""
+    """The whole batch run on a store kept by creation day; returns the store after it."""
     work = run_dir(spark, "refresh")
-    result = refresh.run_refresh(spark, table_path(data_dir, "articles"), f"{work}/store",
-                                 work, AS_OF, DEFAULTS)
-    return result.store
+    return refresh.refresh_days(_day_store(spark, data_dir, work), work, AS_OF, DEFAULTS).store
 
 
 def export_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +279,7 @@ def merge_arrivals(spark: SparkSession, data_dir: str, work: str | None = None)
 
     The feed is read as a stream with a checkpoint, so a stopped merge
     resumes after the last merged delivery when it is given the same ``work``
-    folder again (by default a fresh one); each batch writes a snapshot.
+    folder again (by default a fresh one); each run writes a snapshot.
     """
     from newsloom.streaming import merge
     work = work or run_dir(spark, "merge_arrivals")

@@ -19,15 +19,16 @@ _ARTICLE_FIELDS = ["gmtCreated", "newsType", "debugInfo", "categoryIds", "conten
 
 
 def distinct_articles(store: DataFrame) -> DataFrame:
-    """One row per ``_id``; any copy will do since copies are identical.
+    """One row per ``_id``, null included; any copy will do since copies are identical.
 
     Repeated ids are found by their ids alone, so only their rows are
     shuffled; every other article body stays where it was read.
     """
     ids = store.groupBy("_id").agg(F.count(F.lit(1)).alias("copies"))
     repeated = broadcast_if_small(ids.where(F.col("copies") > 1).select("_id"))
-    return store.join(repeated, "_id", "left_anti").unionByName(
-        store.join(repeated, "_id", "left_semi").dropDuplicates(["_id"]))
+    named, unnamed = store.where(F.col("_id").isNotNull()), store.where(F.col("_id").isNull())
+    return named.join(repeated, "_id", "left_anti").unionByName(
+        named.join(repeated, "_id", "left_semi").dropDuplicates(["_id"])).unionByName(unnamed.limit(1))
 
 
 def collect_recommendations(kept: DataFrame, candidate_info: DataFrame) -> DataFrame:

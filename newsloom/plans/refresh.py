@@ -18,6 +18,7 @@ from newsloom.operators import store
 from newsloom.operators.sizes import broadcast_if_small
 from newsloom.plans import recommend as plan
 from newsloom.sources import schemas
+from newsloom.sources.day_store import DayStore
 from newsloom.sources.readers import read_raw_articles
 from newsloom.sources.writers import publish_messages, write_table
 
@@ -47,21 +48,10 @@ def refreshed_store(raw_store: DataFrame, lists: DataFrame, losers: DataFrame,
     return demoted.select(*schemas.RAW_ARTICLE_COLUMNS)
 
 
-def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path: str,
-                as_of_ms: int, params: RecommendParams = DEFAULTS,
-                store_format: str = "parquet", store_options: dict | None = None,
-                message_format: str = "json", message_path: str | None = None,
-                message_options: dict | None = None) -> RefreshResult:
-    """Run the refresh and write its results.
-
-    Reads the store at ``store_path``, writes the next snapshot to
-    ``out_path`` (a new folder: a job never overwrites its own input) and
-    publishes one message per newly stored list. ``work_path`` receives the
-    pruned pairs, lists and losers of the run. A second run on the snapshot
-    at the same ``as_of_ms`` stores and demotes nothing new, and a run repeated
-    after a failure replaces its own messages in a message folder.
-    """
-    raw = read_raw_articles(spark, store_path, store_format, store_options)
+def find_changes(raw: DataFrame, work_path: str, as_of_ms: int,
+                 params: RecommendParams = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The run's ``(lists, losers)``, written to ``work_path`` with the pairs that they come from."""
+    spark = raw.sparkSession
     inputs = plan.prepare(raw, as_of_ms, params)
     # The corpus (ids, tags, flags, lengths; no bodies) feeds both sides of
     # the tag join, the diversity walk and the item details: keep it for the
@@ -76,8 +66,25 @@ def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path:
         write_table(losers, f"{work_path}/losers")
     finally:
         inputs.corpus.unpersist()
-    lists = spark.read.parquet(f"{work_path}/lists")
-    losers = spark.read.parquet(f"{work_path}/losers")
+    return spark.read.parquet(f"{work_path}/lists"), spark.read.parquet(f"{work_path}/losers")
+
+
+def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path: str,
+                as_of_ms: int, params: RecommendParams = DEFAULTS,
+                store_format: str = "parquet", store_options: dict | None = None,
+                message_format: str = "json", message_path: str | None = None,
+                message_options: dict | None = None) -> RefreshResult:
+    """Run the refresh on a flat table of articles and write its results.
+
+    Reads the store at ``store_path``, writes the next snapshot to
+    ``out_path`` (a new folder: a job never overwrites its own input) and
+    publishes one message per newly stored list. ``work_path`` receives the
+    pruned pairs, lists and losers of the run. A second run on the snapshot
+    at the same ``as_of_ms`` stores and demotes nothing new, and a run repeated
+    after a failure replaces its own messages in a message folder.
+    """
+    raw = read_raw_articles(spark, store_path, store_format, store_options)
+    lists, losers = find_changes(raw, work_path, as_of_ms, params)
     snapshot = refreshed_store(raw, lists, losers, as_of_ms, params)
     write_table(snapshot, out_path)
     messages = store.build_messages(lists)
@@ -87,6 +94,24 @@ def run_refresh(spark: SparkSession, store_path: str, out_path: str, work_path:
                          lists, losers, messages)
 
 
+def refresh_days(articles: DayStore, work_path: str, as_of_ms: int, params: RecommendParams = DEFAULTS,
+                 message_format: str = "json", message_path: str | None = None,
+                 message_options: dict | None = None) -> RefreshResult:
+    """Run the refresh on a store kept by day: it reads the days of the lookback
+    and rewrites those with a new list or a demoted article.
+
+    Messages go out before the store is changed. A run that fails in between
+    is repeated with the same lists, so none is lost; some may be sent twice.
+    """
+    since = as_of_ms - params.lookback_ms
+    lists, losers = find_changes(articles.articles(since), work_path, as_of_ms, params)
+    messages = store.build_messages(lists)
+    publish_messages(messages, as_of_ms, message_format, message_path or f"{work_path}/messages", message_options)
+    changed = lists.select(F.col("anchor_id").alias("_id")).union(losers.select("loser_id"))
+    articles.update(changed, lambda rows: refreshed_store(rows, lists, losers, as_of_ms, params), since)
+    return RefreshResult(articles.articles(), lists, losers, messages)
+
+
 def with_run_column(pairs: DataFrame, as_of_ms: int) -> DataFrame:
     """Pairs tagged with the run they belong to."""
     return pairs.select(F.lit(as_of_ms).cast("bigint").alias("run"),
