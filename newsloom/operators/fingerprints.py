@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.hashing import band_layout, band_values, bit_distance, token_hash
+from newsloom.functions.simhash import fingerprint_batches
 from newsloom.session import shared_dir
 
 # Word tokens are the maximal runs of Unicode letters, so the text is split on
@@ -74,13 +75,13 @@ def simhash_fingerprints(hashed_terms: DataFrame, bits: int = 64) -> DataFrame:
 
 
 def text_fingerprints(docs: DataFrame, text_col: str = "content") -> DataFrame:
-    """``(id, fingerprint)`` of every id whose text has a token.
+    """``(id, fingerprint)`` of every id whose text has a token, the same as from its term counts.
 
-    Copies of an id are identical, so counting tokens over all rows scales
-    every vote of that id by its number of copies and leaves every sign, and
-    so the fingerprint, unchanged: no text is shuffled to drop copies.
+    Texts are read once, and each is fingerprinted where it is read. Copies of
+    an id are identical, so only the short results are shuffled to drop them.
     """
-    return simhash_fingerprints(with_token_hashes(term_counts(docs, text_col=text_col)))
+    tokens = docs.select("id", F.split(F.lower(F.col(text_col)), TOKEN_SEPARATOR).alias("tokens"))
+    return tokens.mapInArrow(fingerprint_batches, f"id {dict(docs.dtypes)['id']}, fingerprint long").dropDuplicates(["id"])
 
 
 def fingerprint_bands(prints: DataFrame, max_distance: int = 3) -> DataFrame:
