@@ -3,7 +3,8 @@
 A page becomes a tree of elements. Each paragraph earns points for its length
 and commas; its parent gets them in full, further ancestors less and less, and
 containers full of links lose theirs. The best container is the article,
-together with everything beside it that isn't mostly links. An ``article`` or ``main``
+together with what isn't mostly links beside it and beside the elements around
+it, as far up as these add more text than links. An ``article`` or ``main``
 element around it is taken whole. Menus, forms, adverts, comments and the like
 never take part. What is only named like an advert or a widget does, if it holds
 most of the page's text.
@@ -46,20 +47,24 @@ HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 ENDS_P = frozenset("""p div ul ol dl table section article main h1 h2 h3 h4 h5 h6 pre blockquote hr form header footer
     nav aside address figure figcaption fieldset details""".split())
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
-                        | <(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S | re.X)
+# Quotation marks count only after an equals sign, as in browsers.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>
+                        | <(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>""", re.S | re.X)
 _LABEL = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "marked", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "skipped", "marked", "depth", "in_link", "in_article", "points", "far", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, marked: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         #: The innermost element around this one, or itself, that is named like noise.
         self.marked = self if marked else parent and parent.marked
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.in_link = tag == "a" or bool(parent and parent.in_link)
+        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
+        self.points, self.far, self.chars, self.linked = 0.0, 0.0, 0, 0
 
     def path(self):
         at = self
@@ -73,7 +78,7 @@ def _noise(tag: str, attributes: str, parent: Element) -> tuple[bool, bool]:
 
     Only whole names count: "cookie-notice" does, "has-comments" and "search-algorithms" don't.
     """
-    inside = any(e.tag in ("article", "main") for e in parent.path())
+    inside = parent.in_article
     if tag in SKIPPED or tag == "header" and not inside or _HIDDEN.search(attributes):
         return True, False
     if tag in ("html", "body", "article", "main") or tag in INLINE:
@@ -125,7 +130,7 @@ def blocks(html: str) -> list[tuple[Element, str, int]]:
 
     def add(text):
         if text and not at.skipped:
-            pieces.append((unescape(text) if "&" in text else text, any(e.tag == "a" for e in at.path())))
+            pieces.append((unescape(text) if "&" in text else text, at.in_link))
 
     while place < len(html):
         token = _TOKEN.search(html, place)
@@ -133,7 +138,7 @@ def blocks(html: str) -> list[tuple[Element, str, int]]:
         if not token:
             break
         place = token.end()
-        closing, tag, attributes = (token[1], token[2], token[3]) if token[2] else (token[4], token[5], token[6])
+        closing, tag, attributes = token.groups()
         if not tag:
             continue
         tag = tag.lower()
@@ -168,37 +173,64 @@ def blocks(html: str) -> list[tuple[Element, str, int]]:
     return _unmarked(found)
 
 
-def _is_beside(box: Element, around: Element | None, best: Element, is_prose: bool) -> bool:
-    """Whether a block stands in ``best``, or in or as a part of ``around`` that isn't mostly links."""
-    if box is around:
-        return is_prose
-    part = next((e for e in box.path() if e is best or e.parent is around), None)
-    return part is best or part is not None and 2 * part.linked < part.chars
+#: Shares of a paragraph's points for its parent and the elements around that; all further ones get the last.
+SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
 
-def main_text(html: str | None) -> str:
-    """The article's blocks, joined by empty lines; empty if the page has no text."""
-    found = blocks(html or "")
-    boxes = {}
+def _scored(found: list[tuple[Element, str, int]]) -> list[Element]:
+    """All elements around the blocks, the outermost first, with their points and characters."""
+    seen: set[Element] = set()
     for box, text, linked in found:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         holder = box.parent if box.tag in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6") else box
-        for level, e in enumerate((holder or box).path()):
-            e.points += points / (1, 2, 6, 9, 12)[min(level, 4)]
-            boxes[id(e)] = e
+        for level, e in zip(range(len(SHARES)), (holder or box).path()):
+            if level < len(SHARES) - 1:
+                e.points += points * SHARES[level]
+            else:
+                e.far += points * SHARES[level]
+        box.chars += len(text)
+        box.linked += linked
         for e in box.path():
-            e.chars += len(text)
-            e.linked += linked
-    if not boxes:
+            if e in seen:
+                break
+            seen.add(e)
+    ordered = sorted(seen, key=lambda e: e.depth)
+    for e in reversed(ordered):
+        e.points += e.far
+        if e.parent:
+            e.parent.far += e.far
+            e.parent.chars += e.chars
+            e.parent.linked += e.linked
+    return ordered
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks, joined by empty lines; empty if the page has no text."""
+    found = blocks(html or "")
+    elements = _scored(found)
+    if not elements:
         return ""
-    score = lambda e: e.points * (1 - e.linked / max(e.chars, 1))
-    best = max(boxes.values(), key=score)
-    whole = [e for e in best.path() if e.tag in ("article", "main")]
-    if whole:
-        return "\n\n".join(text for box, text, _ in found if whole[0] in box.path())
-    # Short paragraphs, headings, lists and sections beside the container belong to the article too.
-    around = best.parent
-    return "\n\n".join(text for box, text, linked in found if _is_beside(box, around, best, 2 * linked < len(text)))
+    best = max(reversed(elements), key=lambda e: e.points * (1 - e.linked / max(e.chars, 1)))
+    whole = next((e for e in best.path() if e.tag in ("article", "main")), None)
+    around = {best}
+    if not whole:
+        # Short paragraphs, headings, lists and sections beside the container belong to the article too.
+        top = best
+        while top.parent and (top is best or 2 * (top.parent.linked - top.linked) <= top.parent.chars - top.chars):
+            top = top.parent
+            around.add(top)
+    kept = {}
+    for e in elements:
+        if whole:
+            kept[e] = e is whole or kept.get(e.parent, False)
+        elif e in around:
+            kept[e] = e is best
+        elif e.parent in around and e.parent is not best:
+            kept[e] = 2 * e.linked < e.chars
+        else:
+            kept[e] = kept.get(e.parent, False)
+    beside = lambda box, text, linked: not whole and box in around and 2 * linked < len(text)
+    return "\n\n".join(text for box, text, linked in found if kept[box] or beside(box, text, linked))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

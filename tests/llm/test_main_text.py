@@ -27,6 +27,12 @@ PAGES = {
     f"""<div><p>Lead.</p><ul><li><a href=1>Menu</a></li></ul><div>{f"<p>{LONG}</p>" * 6}</div><h3>More</h3><ul><li>One</li></ul>
     <blockquote>Said.</blockquote><div><p>Last.</p></div>The end.</div>""":
         "Lead.\n\n" + f"{LONG}\n\n" * 6 + "More\n\nOne\n\nSaid.\n\nLast.\n\nThe end.",
+    # Rows and columns around the paragraphs, and a title above them all.
+    f"""<div><h1>Title</h1><div class="row"><div class="col"><p>{LONG}</p><p>{LONG}</p></div></div>
+    <div class="row"><div class="col"><p>{LONG} Second.</p></div></div></div>""": f"Title\n\n{LONG}\n\n{LONG}\n\n{LONG} Second.",
+    # A stray quotation mark in a tag.
+    """<article><p title='it's'>First paragraph.</p><p>It's here.</p><p data-x="a>b" y=">">End.</p></article>""":
+        "First paragraph.\n\nIt's here.\n\nEnd.",
     "just text": "just text", "": "", None: "", "<p": "<p", "<script>x": "", "<b><i></b></i>": "", "</p></div>x": "x",
 }
 
@@ -38,6 +44,7 @@ def test_main_text(html):
 
 def test_deep_and_long_pages():
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 10) == "deep"
+    assert main_text("<div>x" * 50000) == "\n\n".join("x" * 50000)
     assert main_text(f"<article>{'<p>é, x</p>' * 20000}</article>") == "\n\n".join(["é, x"] * 20000)
 
 
