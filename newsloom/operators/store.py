@@ -153,23 +153,30 @@ def sentence_entries(index: DataFrame) -> DataFrame:
         F.col("e.newsId").alias("newsId"), F.col("e.srcLink").alias("srcLink"))
 
 
-def update_sentence_index(entries: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Merge sightings into the index entries, one row per (index, sentence).
+def as_occurrences(rows: DataFrame, sighted: bool) -> DataFrame:
+    """Sightings (``sighted``) or index entries as occurrences of sentences; null sightings drop out."""
+    kept = rows.where(F.col("sentence").isNotNull()) if sighted else rows
+    return kept.select("index", "sentence", "timeStamp", "newsId", "srcLink", F.lit(int(sighted)).alias("sighted"))
+
+
+def latest_occurrences(occurrences: DataFrame) -> DataFrame:
+    """The winning occurrence of each (index, sentence).
 
-    The winning occurrence has the greatest ``timeStamp`` (null oldest); on a
-    tie a sighting beats a stored entry, then the greater ``newsId``, then
-    the greater ``srcLink``, nulls smallest. This is one ``max`` over a
-    struct in that order, so Spark pre-aggregates on the map side and a
-    popular index key is spread over its many sentences.
+    It has the greatest ``timeStamp`` (null oldest); on a tie a sighting beats
+    a stored entry, then the greater ``newsId``, then the greater ``srcLink``,
+    nulls smallest. This is one ``max`` over a struct in that order, so Spark
+    pre-aggregates on the map side and a popular index key is spread over its
+    many sentences.
     """
-    stored = entries.select("index", "sentence", "timeStamp", "newsId", "srcLink",
-                            F.lit(0).alias("_src"))
-    seen = sightings.where(F.col("sentence").isNotNull()).select(
-        "index", "sentence", "timeStamp", "newsId", "srcLink", F.lit(1).alias("_src"))
-    best = stored.unionByName(seen).groupBy("index", "sentence").agg(
-        F.max(F.struct("timeStamp", "_src", "newsId", "srcLink")).alias("w"))
-    return best.select("index", "sentence", F.col("w.timeStamp").alias("timeStamp"),
-                       F.col("w.newsId").alias("newsId"), F.col("w.srcLink").alias("srcLink"))
+    best = occurrences.groupBy("index", "sentence").agg(
+        F.max(F.struct("timeStamp", "sighted", "newsId", "srcLink")).alias("w"))
+    return best.select("index", "sentence", "w.timeStamp", "w.newsId", "w.srcLink", "w.sighted")
+
+
+def update_sentence_index(entries: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Merge sightings into the index entries, one row per (index, sentence)."""
+    return latest_occurrences(as_occurrences(entries, sighted=False).unionByName(
+        as_occurrences(sightings, sighted=True))).drop("sighted")
 
 
 def nest_sentence_index(entries: DataFrame) -> DataFrame:
