@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from newsloom.config import DEFAULT_AS_OF_MS, DEFAULTS, SHORT_LOOKBACK_MS, RecommendParams
 from newsloom.functions.articles import tag_list, utf16_length
 from newsloom.functions.hashing import bit_distance, parse_hex64
-from newsloom.operators import duplicates, filters, fingerprints, pages, quality, ranking, reprints, store, tagging
+from newsloom.operators import (duplicates, excerpts, filters, fingerprints, pages, quality, ranking, reprints, sites,
+                                store, tagging, trends)
 from newsloom.operators.sizes import broadcast_if_small
-from newsloom.plans import backfill, page_import, recommend as plan, refresh, stories, tag_index
+from newsloom.plans import backfill, page_import, recommend as plan, refresh, stories, tag_index, thresholds
 from newsloom.session import run_dir
 from newsloom.sources import schemas, writers
 from newsloom.sources.day_store import DayStore
@@ -187,6 +188,13 @@ def fill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.fill_categories(tagging.tagged_articles(_raw(spark, data_dir))).withColumnRenamed("id", "_id")
 
 
+def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten tags that rose most above what the week before would lead one to expect."""
+    view = to_article_view(_raw(spark, data_dir)).where((F.col("kind") == DEFAULTS.kind) & F.col("created_ms").isNotNull())
+    tagged = filters.parse_tags(view).where(F.size("tags") > 0).select("id", "created_ms", "tags").dropDuplicates(["id"])
+    return trends.trending_tags(tagged)
+
+
 # --- duplicates -------------------------------------------------------------
 
 def attach_content_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,6 +305,12 @@ def refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.store
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles, new or changed, that merging the feed and refreshing the store would write."""
+    return refresh.refresh_changes(_raw(spark, data_dir), read_named(spark, data_dir, "arrivals"),
+                                   run_dir(spark, "refresh_changes"), AS_OF, DEFAULTS)
+
+
 def deduplicate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed reduced to each article's first delivery."""
     firsts = store.first_deliveries(read_named(spark, data_dir, "arrivals"))
@@ -439,6 +453,16 @@ def cluster_demotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.cluster_demotions(clusters, lengths)
 
 
+def demotion_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each tag-score threshold would tell real text copies."""
+    return thresholds.demotion_thresholds(_inputs(spark, data_dir), _article_prints(spark, data_dir))
+
+
+def shortened_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that are shortened copies of a fuller one, with the fullest version."""
+    return excerpts.shortened_copies(_raw(spark, data_dir).select(F.col("_id").alias("id"), "content"))
+
+
 def page_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose visible text has SimHash fingerprints within three bits."""
     web = read_named(spark, data_dir, "web_pages")
@@ -526,6 +550,10 @@ def trace_reprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return reprints.trace_reprints(read_named(spark, data_dir, "sightings"))
 
 
+def rank_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News sites ranked by how much other sites repeat what they carried first."""
+    return sites.rank_sites(read_named(spark, data_dir, "sightings"))
+
 
 def _sentence_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.update_sentence_index(

@@ -130,7 +130,7 @@ def _checkpointed(prints: DataFrame) -> DataFrame:
             .select("id", F.col("fingerprint").alias("fp")).checkpoint(eager=True))
 
 
-def _near_values(values: DataFrame, max_distance: int) -> DataFrame:
+def near_values(values: DataFrame, max_distance: int) -> DataFrame:
     """``(fp_l, fp_r, distance)``: distinct values of ``fp`` at most ``max_distance`` bits apart."""
     masks = block_masks(max_distance)
     keyed = values.select("fp", F.posexplode(F.array(*[
@@ -155,7 +155,7 @@ def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     key on which it agrees, so no ``distinct`` shuffle is needed afterwards.
     """
     p = _checkpointed(prints)
-    near_values = _near_values(p.select("fp").distinct(), max_distance)
+    near_values = near_values(p.select("fp").distinct(), max_distance)
     ids_l = p.select(F.col("id").alias("id_l"), F.col("fp").alias("fp_l"))
     ids_r = p.select(F.col("id").alias("id_r"), F.col("fp").alias("fp_r"))
     across = near_values.join(ids_l, "fp_l").join(ids_r, "fp_r").select(
@@ -211,7 +211,7 @@ def duplicate_clusters(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     smallest id of the cluster.
     """
     p = _checkpointed(prints)
-    links = _near_values(p.select("fp").distinct(), max_distance).select(
+    links = near_values(p.select("fp").distinct(), max_distance).select(
         F.col("fp_l").alias("left_id"), F.col("fp_r").alias("right_id"))
     groups = connected_components(links).select(F.col("id").alias("fp"), F.col("cluster_id").alias("group"))
     members = p.join(groups, "fp", "left").select("id", F.coalesce("group", "fp").alias("group"))

@@ -131,3 +131,19 @@ ranked AS (
          row_number() OVER (PARTITION BY c.cluster_id ORDER BY l.length DESC, c.id) AS pos
   FROM clusters c JOIN lengths l USING (id))
 SELECT id, cluster_id, size, length, pos = 1 AS kept FROM ranked"""
+
+SHORTENED_COPIES = """
+WITH docs AS (
+  SELECT DISTINCT ON (_id) _id AS id, """ + UTF16_LEN.format(c="content") + """ AS len,
+         regexp_extract_all(lower(content), '\\p{L}+', 0) AS w
+  FROM articles ORDER BY _id),
+held AS (
+  SELECT DISTINCT id, len, array_to_string(w[i:i + 7], ' ') AS passage
+  FROM (SELECT id, len, w, unnest(range(1, len(w) - 6)) AS i FROM docs WHERE len(w) >= 8)),
+sizes AS (SELECT id, count(*) AS n FROM held GROUP BY id),
+met AS (
+  SELECT a.id AS copy_id, b.id AS original_id, b.len, count(*) AS shared
+  FROM held a JOIN held b ON a.passage = b.passage AND (b.len > a.len OR b.len = a.len AND b.id < a.id) GROUP BY ALL)
+SELECT copy_id, original_id, shared::DOUBLE / n AS share
+FROM met JOIN sizes ON sizes.id = copy_id WHERE 10 * shared >= 8 * n
+QUALIFY row_number() OVER (PARTITION BY copy_id ORDER BY len DESC, original_id) = 1"""

@@ -81,3 +81,52 @@ tags AS (SELECT id, list(tag ORDER BY rank) AS tags FROM ranked GROUP BY id)
 SELECT p.page_id, p.url, c.content, coalesce(i.images, []) AS images, coalesce(t.tags, []) AS tags, c.copies
 FROM chosen c JOIN web_pages p ON p.page_id = c.id
 LEFT JOIN images i ON i.page_id = c.id LEFT JOIN tags t ON t.id = c.id""")
+
+TRENDING_TAGS = """
+WITH tagged AS (
+  SELECT DISTINCT ON (_id) _id, make_date(1970, 1, 1) + floor(gmtCreated / 86400000)::INT AS day, """ + TAGS_EXPR + """ AS tags
+  FROM articles WHERE newsType = 'NEWS' AND gmtCreated IS NOT NULL ORDER BY _id),
+dated AS (SELECT _id, day::DATE AS day, tags FROM tagged WHERE len(tags) > 0),
+days AS (SELECT day, count(*) AS n FROM dated GROUP BY day),
+weeks AS (
+  SELECT d.day, d.n, sum(w.n)::BIGINT AS m FROM days d JOIN days w ON w.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL),
+used AS (SELECT day, tag, count(*) AS a FROM (SELECT day, unnest(tags) AS tag FROM dated) GROUP BY ALL),
+counted AS (
+  SELECT u.day, u.tag, u.a, n, m, coalesce((SELECT sum(w.a) FROM used w
+         WHERE w.tag = u.tag AND w.day BETWEEN u.day - 7 AND u.day - 1), 0)::BIGINT AS b
+  FROM used u JOIN weeks USING (day)),
+rated AS (
+  SELECT *, n * b / m AS expected,
+         (n + m)::DOUBLE * (a * (m - b) - b * (n - a))::DOUBLE ** 2 / (n::DOUBLE * m * (a + b) * (n + m - a - b)) AS chi2
+  FROM counted WHERE a * m > n * b)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY round(chi2, 6) DESC, tag)::INT AS rank, tag,
+       a AS articles, expected, chi2
+FROM rated QUALIFY rank <= 10"""
+
+# 200 steps bring the scores within 1e-14 of their limit.
+RANK_SITES = """
+WITH RECURSIVE found AS (
+  SELECT sentence, site, min("timeStamp") AS t
+  FROM (SELECT *, lower(regexp_extract(srcLink, '^.*?://([^/?#:]*)', 1, 's')) AS site FROM sightings)
+  WHERE sentence IS NOT NULL AND site <> '' GROUP BY sentence, site),
+origins AS (
+  SELECT sentence, site AS origin FROM found WHERE t IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sentence ORDER BY t, site) = 1),
+links AS (
+  SELECT site, origin, count(*) AS sentences FROM found JOIN origins USING (sentence) WHERE site <> origin GROUP BY ALL),
+sites AS (
+  SELECT site, coalesce((SELECT sum(sentences) FROM links l WHERE l.origin = f.site), 0)::BIGINT AS originated,
+         coalesce((SELECT sum(sentences) FROM links l WHERE l.site = f.site), 0)::BIGINT AS repeated
+  FROM (SELECT DISTINCT site FROM found) f),
+-- Every pair of sites with the part of its score that one passes to the other.
+parts AS (
+  SELECT a.site AS giver, b.site AS taker,
+         CASE WHEN a.repeated = 0 THEN 1.0::DOUBLE / (SELECT count(*) FROM sites)
+              ELSE coalesce(l.sentences, 0)::DOUBLE / a.repeated END AS part
+  FROM sites a CROSS JOIN sites b LEFT JOIN links l ON l.site = a.site AND l.origin = b.site),
+steps(k, site, score) AS (
+  SELECT 0, site, 1.0::DOUBLE / (SELECT count(*) FROM sites) FROM sites
+  UNION ALL
+  SELECT s.k + 1, p.taker, 0.15::DOUBLE / (SELECT count(*) FROM sites) + 0.85::DOUBLE * sum(p.part * s.score)
+  FROM steps s JOIN parts p ON p.giver = s.site WHERE s.k < 200 GROUP BY s.k, p.taker)
+SELECT site, score, originated, repeated FROM steps JOIN sites USING (site) WHERE k = 200"""

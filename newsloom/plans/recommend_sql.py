@@ -227,3 +227,14 @@ stories AS (SELECT id, min(other) AS story_id FROM chain GROUP BY id)
 SELECT story_id, count(*) AS size, min(created) AS first_ms, max(created) AS last_ms,
        first(id ORDER BY coalesce(len, 0) DESC, id) AS lead_id
 FROM stories JOIN told USING (id) GROUP BY story_id"""
+
+_FIELDS = ("gmtCreated", "newsType", "debugInfo", "categoryIds", "content", "pubtime", "recList")
+
+# What the merged and refreshed store has that the stored one hasn't.
+REFRESH_CHANGES = f"""
+SELECT * FROM (
+  SELECT a.*, s._id IS NULL AS is_new,
+         list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _FIELDS)}],
+                     lambda c: c IS NOT NULL) AS changed
+  FROM ({REFRESH_AFTER_MERGE}) a LEFT JOIN (SELECT DISTINCT ON (_id) * FROM articles ORDER BY _id) s ON s._id = a._id)
+WHERE is_new OR len(changed) > 0"""

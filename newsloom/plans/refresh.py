@@ -112,6 +112,55 @@ def refresh_days(articles: DayStore, work_path: str, as_of_ms: int, params: Reco
     return RefreshResult(articles.articles(), lists, losers, messages)
 
 
+def changed_articles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` that differ from the row of their ``_id`` in ``before``.
+
+    Both have the store's columns and one row per ``_id``. Adds ``is_new``
+    (no such row before) and ``changed``, the names of the columns that differ;
+    a new article is compared with nulls.
+    """
+    fields = schemas.RAW_ARTICLE_COLUMNS[1:]
+    old = before.select("_id", F.struct(*fields).alias("old"))
+    differs = [F.when(~F.col(name).eqNullSafe(F.col(f"old.{name}")), F.lit(name)) for name in fields]
+    compared = after.join(old, "_id", "left").withColumns({
+        "is_new": F.col("old").isNull(), "changed": F.array_compact(F.array(*differs))})
+    return compared.where(F.col("is_new") | (F.size("changed") > 0)).select(
+        *schemas.RAW_ARTICLE_COLUMNS, "is_new", "changed")
+
+
+def lay_over(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The store with the rows of ``changes`` in place of those with their ids."""
+    ids = broadcast_if_small(changes.select("_id"))
+    return stored.join(ids, "_id", "left_anti").select(*schemas.RAW_ARTICLE_COLUMNS).unionByName(
+        changes.select(*schemas.RAW_ARTICLE_COLUMNS))
+
+
+def refresh_changes(stored: DataFrame, arrivals: DataFrame, work_path: str, as_of_ms: int,
+                    params: RecommendParams = DEFAULTS, message_format: str = "json",
+                    message_path: str | None = None, message_options: dict | None = None) -> DataFrame:
+    """Merge the feed and run the refresh, but write only the articles that change.
+
+    Returns what it wrote to ``changes`` in ``work_path``, see
+    :func:`changed_articles`; :func:`lay_over` gives the next store from it.
+    ``stored`` is only read, so it stays as it was if the run fails. Bodies are
+    read for articles that the feed delivers or the run changes, not for others.
+    """
+    spark = stored.sparkSession
+    delivered = broadcast_if_small(arrivals.select("_id").distinct())
+    held = store.distinct_articles(stored.join(delivered, "_id", "left_semi"))
+    write_table(store.merge_arrivals(held, arrivals), f"{work_path}/delivered")
+    fed = spark.read.schema(schemas.RAW_ARTICLE).parquet(f"{work_path}/delivered")
+    merged = lay_over(stored, fed)
+    lists, losers = find_changes(merged, work_path, as_of_ms, params)
+    publish_messages(store.build_messages(lists), as_of_ms, message_format,
+                     message_path or f"{work_path}/messages", message_options)
+    touched = broadcast_if_small(fed.select("_id").union(lists.select("anchor_id")).union(losers.select("loser_id")).distinct())
+    after = refreshed_store(merged.join(touched, "_id", "left_semi"), lists, losers, as_of_ms, params)
+    before = store.distinct_articles(stored.join(touched, "_id", "left_semi"))
+    write_table(changed_articles(before, after), f"{work_path}/changes")
+    return spark.read.parquet(f"{work_path}/changes")
+
+
 def with_run_column(pairs: DataFrame, as_of_ms: int) -> DataFrame:
     """Pairs tagged with the run they belong to."""
     return pairs.select(F.lit(as_of_ms).cast("bigint").alias("run"),

@@ -1,4 +1,4 @@
-"""Tag, category, story, reprint and page import jobs against their SQL statements."""
+"""Tag, category, story, copy, site and page import jobs against their SQL statements."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import pytest
 
 from newsloom import jobs
 from newsloom.operators import tagging_sql as sql
-from newsloom.plans.recommend_sql import STORY_DIGEST
+from newsloom.operators.fingerprints_sql import SHORTENED_COPIES
+from newsloom.plans.recommend_sql import REFRESH_CHANGES, STORY_DIGEST
+from newsloom.plans.thresholds_sql import DEMOTION_THRESHOLDS
 from tests.compare import assert_same
 
 CASES = {
@@ -16,6 +18,11 @@ CASES = {
     "trace_reprints": sql.TRACE_REPRINTS,
     "import_pages": sql.IMPORT_PAGES,
     "story_digest": STORY_DIGEST,
+    "trending_tags": sql.TRENDING_TAGS,
+    "rank_sites": sql.RANK_SITES,
+    "shortened_copies": SHORTENED_COPIES,
+    "demotion_thresholds": DEMOTION_THRESHOLDS,
+    "refresh_changes": REFRESH_CHANGES,
 }
 
 
