@@ -15,6 +15,8 @@ Texts never leave their partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -42,9 +44,29 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 PRECISION = 0.9
 FEATURES = ("kind", "length", "digits", "letters", "quoted", "joined")
 
+#: Pieces of a text whose places are worked out together.
+RUN = 128
 _SPAN = "array<struct<start:int,end:int,hit:string,before:string>>"
 
 
+def _places(pieces: Column) -> Column:
+    """Where each piece starts in the text that the pieces make up.
+
+    An aggregate copies its state at every step, so it holds the places of a
+    short run of pieces at most, or one for each run.
+    """
+    def run(r):
+        return F.slice(pieces, r * RUN + 1, F.lit(RUN))
+
+    def add(places, length):
+        return F.concat(places, F.array(F.element_at(places, -1) + length))
+
+    starts = F.aggregate(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / RUN).cast("int")), F.array(F.lit(0)),
+                         lambda places, r: add(places, F.aggregate(run(r), F.lit(0), lambda n, piece: n + F.length(piece))))
+    return F.flatten(F.transform(starts, lambda start, r: F.slice(
+        F.aggregate(run(r), F.array(start), lambda places, piece: add(places, F.length(piece))), 1, RUN)))
+
+
 def matches(text: Column, kind: str) -> Column:
     """All matches of a kind's pattern: start, end, the match and what stands before it.
 
@@ -55,16 +77,14 @@ def matches(text: Column, kind: str) -> Column:
     none = F.array().cast(_SPAN)
 
     def located(pieces):
-        def step(state, k):
-            gap, hit = F.element_at(pieces, 2 * k - 1), F.element_at(pieces, 2 * k)
-            start = state["at"] + F.length(gap)
-            end = start + F.length(hit)
-            span = F.struct(start.alias("start"), end.alias("end"), hit.alias("hit"),
-                            F.right(gap, F.lit(24)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(_SPAN).alias("spans"))
+        def spans(places):
+            def span(k):
+                gap, hit, start = F.element_at(pieces, 2 * k - 1), F.element_at(pieces, 2 * k), F.element_at(places, 2 * k)
+                return F.struct(start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("hit"),
+                                F.right(gap, F.lit(24)).alias("before"))
+            return F.transform(F.sequence(F.lit(1), F.floor(F.size(pieces) / 2).cast("int")), span)
 
-        return F.aggregate(F.sequence(F.lit(1), F.floor(F.size(pieces) / 2).cast("int")),
-                           F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+        return F.transform(F.array(_places(pieces)), spans)[0].cast(_SPAN)
 
     # The one-element array has the text cut once, not anew for every match.
     cut = F.array(F.split(F.regexp_replace(text, pattern, "\u0001$0\u0002"), "[\u0001\u0002]"))
@@ -143,6 +163,18 @@ def private_combinations(proposed: DataFrame) -> list[int]:
     return sorted(r["code"] for r in chosen.collect())
 
 
+def _covered(spans: Column) -> Column:
+    """A byte for each character up to the last span: 1 inside a span, 0 between them.
+
+    Bytes are looked up by place, so a text with many spans isn't searched for each candidate.
+    """
+    def piece(span, k):
+        gap = span["start"] - F.coalesce(F.get(spans, k - 1)["end"], F.lit(0))
+        return F.concat(F.repeat(F.lit("0"), gap), F.repeat(F.lit("1"), span["end"] - span["start"]))
+
+    return F.array_join(F.transform(spans, piece), "").cast("binary")
+
+
 def private_spans(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every document, one row for each.
 
@@ -158,14 +190,18 @@ def private_spans(docs: DataFrame) -> DataFrame:
     known = F.array(*map(F.lit, codes)) if codes else F.array().cast("array<int>")
     certain = {kind: F.filter(kind, lambda s: s["certain"]) for kind in KINDS[:4]}
     based = proposed.select("*", *(spans.alias(f"sure_{kind}") for kind, spans in certain.items()))
-    sure = F.concat(*(f"sure_{kind}" for kind in certain))
+    based = based.select("*", *(_covered(F.col(f"sure_{kind}")).alias(f"covered_{kind}") for kind in certain))
+
+    def is_free(span):
+        taken = (F.contains(F.substring(f"covered_{kind}", span["start"] + 1, span["end"] - span["start"]),
+                            F.lit(b"1")) for kind in certain)
+        return ~reduce(Column.__or__, taken)
 
     def written(kind, spans):
         return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")))
 
     def all_of(kind):
-        more = F.filter(kind, lambda s: ~s["certain"] & F.array_contains(known, s["code"]) & ~F.exists(
-            sure, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+        more = F.filter(kind, lambda s: ~s["certain"] & F.array_contains(known, s["code"]) & is_free(s))
         return F.array_sort(F.concat(f"sure_{kind}", more)) if kind in certain else more
 
     return based.select(

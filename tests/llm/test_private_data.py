@@ -9,7 +9,9 @@ import hashlib
 import random
 import re
 
-from newsloom.llm.private_data import private_spans
+from pyspark.sql import functions as F
+
+from newsloom.llm.private_data import matches, private_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -58,3 +60,11 @@ def test_trees_carry_over_to_what_nothing_announces(spark):
     assert found[5000] == "secret:6:46"
     assert not any(found[1000 + i] for i in range(300))
     assert private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_places_in_a_text_with_many_numbers(spark):
+    """More matches than one run of pieces holds, with made-up numbers."""
+    text = "start " + " and ".join(f"10.0.{i % 256}.1" if i % 3 else str(100_000 + i) for i in range(700))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = docs.select(F.explode(matches(F.col("text"), "ip")).alias("s")).select("s.start", "s.end", "s.hit").collect()
+    assert [tuple(r) for r in found] == [(m.start(), m.end(), m.group()) for m in re.finditer(r"10\.0\.\d+\.1", text)]
