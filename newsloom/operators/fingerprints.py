@@ -155,10 +155,10 @@ def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     key on which it agrees, so no ``distinct`` shuffle is needed afterwards.
     """
     p = _checkpointed(prints)
-    near_values = near_values(p.select("fp").distinct(), max_distance)
+    near = near_values(p.select("fp").distinct(), max_distance)
     ids_l = p.select(F.col("id").alias("id_l"), F.col("fp").alias("fp_l"))
     ids_r = p.select(F.col("id").alias("id_r"), F.col("fp").alias("fp_r"))
-    across = near_values.join(ids_l, "fp_l").join(ids_r, "fp_r").select(
+    across = near.join(ids_l, "fp_l").join(ids_r, "fp_r").select(
         F.least("id_l", "id_r").alias("left_id"), F.greatest("id_l", "id_r").alias("right_id"),
         "distance")
     shared = p.groupBy("fp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("fp")
