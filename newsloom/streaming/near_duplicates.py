@@ -1,10 +1,11 @@
 """Near-duplicate flags for articles arriving on the feed.
 
-A key index of seen fingerprints (the content SimHash under the masks of
-the Hamming join's lookup keys) is kept as a batch-partitioned table: the
-store's articles first, then each batch's first deliveries. Each batch joins
-its new fingerprints with the index and with its own earlier arrivals on
-(key, masked value), and keeps pairs within three bits. Matches therefore never depend on batch boundaries.
+Seen fingerprints (the content SimHash under the masks of the Hamming join's
+lookup keys) are kept in a log looked up by (key, masked value): the store's
+articles first, then each batch's first deliveries. Each batch joins its new
+fingerprints with those parts of the log that its own keys fall into, and with
+its own earlier arrivals, and keeps pairs within three bits. Matches therefore
+never depend on batch boundaries.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from newsloom.functions.hashing import bit_distance
 from newsloom.operators import fingerprints, store
 from newsloom.sources.readers import read_raw_articles
 from newsloom.streaming import state
+from newsloom.streaming.keyed_log import PART_ROWS, KeyedLog
 
 BANDS = "id string, first_offset bigint, fp bigint, band int, value bigint"
 MATCHES = "arrival_id string, match_id string, distance int"
@@ -32,23 +34,37 @@ def _banded(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 class NearDuplicateBatch:
-    """``foreachBatch`` handler keeping the band index and writing matches."""
+    """``foreachBatch`` handler keeping the fingerprint log and writing matches."""
 
-    def __init__(self, work: str, max_distance: int = 3):
+    def __init__(self, work: str, max_distance: int = 3, part_rows: int = PART_ROWS):
         self.work = work
         self.max_distance = max_distance
+        self.prints = KeyedLog(f"{work}/prints", BANDS, ["band", "value"], part_rows)
+        self.arrived = KeyedLog(f"{work}/arrived", "id string, first_offset bigint", ["id"], part_rows)
+
+    def index_store(self, spark: SparkSession, store_path: str) -> None:
+        """Put the stored articles' fingerprints into the log (once per work folder)."""
+        if self.prints.written(spark, _STORE_BATCH).isEmpty():
+            docs = read_raw_articles(spark, store_path).select(F.col("_id").alias("id"), "content")
+            prints = fingerprints.text_fingerprints(docs).withColumn("first_offset", F.lit(None).cast("bigint"))
+            self.prints.append(_banded(prints, self.max_distance), _STORE_BATCH)
+            self.prints.compact(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge what the batches added, where that has grown enough."""
+        self.prints.compact(spark)
+        self.arrived.compact(spark)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         w, d = self.work, self.max_distance
-        index = state.before(spark, f"{w}/bands", BANDS, batch_id)
-        seen = index.where(F.col("batch") >= 0).select(F.col("id").alias("_id")).distinct()
-        firsts = store.first_deliveries(batch).join(seen, "_id", "left_anti")
-        docs = firsts.select(F.col("_id").alias("id"), "content")
-        offsets = firsts.select(F.col("_id").alias("id"), F.col("offset").alias("first_offset"))
-        new = _banded(fingerprints.text_fingerprints(docs).join(offsets, "id"), d)
-        state.write_batch(new, f"{w}/bands", batch_id)
-        new = state.read_state(spark, f"{w}/bands", BANDS).where(F.col("batch") == batch_id)
+        deliveries = store.first_deliveries(batch).withColumnRenamed("_id", "id")
+        firsts = deliveries.join(self.arrived.lookup(deliveries, batch_id), "id", "left_anti")
+        self.arrived.append(firsts.select("id", F.col("offset").alias("first_offset")), batch_id)
+        prints = fingerprints.text_fingerprints(firsts.select("id", "content"))
+        self.prints.append(_banded(prints.join(self.arrived.written(spark, batch_id), "id"), d), batch_id)
+        new = self.prints.written(spark, batch_id)
+        index = self.prints.lookup(new, batch_id)
         a = new.select(F.col("id").alias("arrival_id"), F.col("first_offset").alias("a_off"),
                        F.col("fp").alias("a_fp"), "band", "value")
         older = index.unionByName(new).select(
@@ -68,22 +84,16 @@ class NearDuplicateBatch:
         state.write_batch(matches, f"{w}/matches", batch_id)
 
 
-def index_store(spark: SparkSession, store_path: str, work: str, max_distance: int = 3) -> None:
-    """Put the stored articles' fingerprint bands into the index (once per work folder)."""
-    docs = read_raw_articles(spark, store_path).select(F.col("_id").alias("id"), "content")
-    prints = fingerprints.text_fingerprints(docs).withColumn("first_offset", F.lit(None).cast("bigint"))
-    state.write_batch(_banded(prints, max_distance), f"{work}/bands", _STORE_BATCH)
-
-
 def run_near_duplicate_stream(spark: SparkSession, store_path: str, feed_folder: str,
                               work: str, max_distance: int = 3,
                               feed_pattern: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              part_rows: int = PART_ROWS) -> DataFrame:
     """Index the store, run the stream over everything available, return the matches."""
-    existing = state.read_state(spark, f"{work}/bands", BANDS)
-    if existing.where(F.col("batch") == _STORE_BATCH).limit(1).count() == 0:
-        index_store(spark, store_path, work, max_distance)
+    handler = NearDuplicateBatch(work, max_distance, part_rows)
+    handler.index_store(spark, store_path)
     state.run_available(state.feed_stream(spark, feed_folder, feed_pattern, max_files_per_trigger),
-                        NearDuplicateBatch(work, max_distance), f"{work}/checkpoint")
+                        handler, f"{work}/checkpoint")
+    handler.compact(spark)
     return state.read_state(spark, f"{work}/matches", MATCHES).select(
         "arrival_id", "match_id", "distance")
