@@ -9,21 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.config import DEFAULTS, RecommendParams
 from newsloom.functions.articles import tag_score
 
 
-def _explode_side(df: DataFrame, id_name: str, tags_name: str,
-                  carry: Sequence[tuple[str, str]], keys: Sequence[str]) -> DataFrame:
+def _explode_side(df: DataFrame, id_name: str, tags_name: str, carry: Sequence[tuple[str, str]],
+                  keys: Sequence[str], meet_on: str = "tags") -> DataFrame:
     return df.where(F.size("tags") > 0).select(
         F.col("id").alias(id_name),
         F.col("tags").alias(tags_name),
         *[F.col(src).alias(dst) for src, dst in carry],
         *keys,
-        F.explode("tags").alias("tag"),
+        F.explode(meet_on).alias("tag"),
     )
 
 
@@ -65,7 +65,8 @@ def tag_similarity_join(anchors: DataFrame, corpus: DataFrame,
                         params: RecommendParams = DEFAULTS,
                         carry_anchor: Sequence[tuple[str, str]] = (),
                         carry_candidate: Sequence[tuple[str, str]] = (),
-                        extra_keys: Sequence[str] = ()) -> DataFrame:
+                        extra_keys: Sequence[str] = (),
+                        allowed: Column | None = None, meet_on: str = "tags") -> DataFrame:
     """Every (anchor, corpus article) pair sharing at least one tag, with its score.
 
     Both inputs have ``id`` and a distinct ``tags`` array, one row per id.
@@ -75,19 +76,24 @@ def tag_similarity_join(anchors: DataFrame, corpus: DataFrame,
     ``(anchor_id, candidate_id, score, <carried>)``. ``extra_keys`` are
     columns of both inputs that must also be equal (a time bucket, say); an
     anchor may then appear once per key value, as long as each candidate
-    matches it under one value only.
+    matches it under one value only. ``allowed`` is a condition on the ids and
+    carried columns; it is checked before any tags are compared. ``meet_on``
+    names an array of the anchors with some of their tags: only pairs whose
+    first shared tag, in the anchor's order, is among them are returned.
 
     The anchor side is broadcast when a count proves it holds at most
     ``broadcast_max_rows`` exploded rows (the usual case: anchors are the
     last minutes of arrivals). Otherwise both sides are shuffled on the tag,
     with hot tags salted so no single task gets a popular tag's whole product.
     """
-    a = _explode_side(anchors, "anchor_id", "anchor_tags", carry_anchor, extra_keys)
+    a = _explode_side(anchors, "anchor_id", "anchor_tags", carry_anchor, extra_keys, meet_on)
     c = _explode_side(corpus, "candidate_id", "candidate_tags", carry_candidate, extra_keys)
     if a.count() <= params.broadcast_max_rows:
         joined = c.join(F.broadcast(a), ["tag", *extra_keys])
     else:
         joined = _salted_join(c, a, params, extra_keys)
+    if allowed is not None:
+        joined = joined.where(allowed)
     shared = F.array_intersect("anchor_tags", "candidate_tags")
     return joined.where(F.element_at(shared, 1) == F.col("tag")).select(
         "anchor_id", "candidate_id",

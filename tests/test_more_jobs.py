@@ -15,6 +15,7 @@ from newsloom.plans import backfill, recommend as plan, tag_index
 from newsloom.sources import schemas
 from newsloom.streaming import sentences
 from tests.builders import AS_OF, MIN, article
+from tests.pyref import recommend_at
 
 DAY_MIN = 24 * 60
 
@@ -53,6 +54,31 @@ def test_backfill_equals_run_at_each_anchor_time(spark):
     assert len(want) > 5
 
 
+def test_backfill_with_frequent_tags_equals_brute_force(spark):
+    rng = random.Random(8)
+    vocab = [f"t{i}" for i in range(60)]
+    rows = [article(f"c{i:03d}", rng.randint(0, 30 * DAY_MIN), length=1,
+                    tags=sorted({rng.choice(vocab[:4 ** rng.randint(1, 3)]) for _ in range(rng.randint(1, 9))}))
+            for i in range(300)]
+    held = {r[0]: {"created": r[1], "kind": r[2], "tags_json": r[3][0], "cats": r[4], "rec_list": None} for r in rows}
+    want = {}
+    for id_, row in held.items():
+        at = row["created"] + DEFAULTS.fresh_ms
+        existing = {other: r for other, r in held.items() if r["created"] <= at}
+        done = {other for other in existing if other != id_}
+        for rank, candidate, score in recommend_at(existing, at, done).get(id_, []):
+            want[id_, rank] = (candidate, round(score, 9), at)
+    got = {(r.anchor_id, r.rank): (r.candidate_id, round(r.score, 9), r.as_of_ms)
+           for r in backfill.recommend_backfill(spark.createDataFrame(rows, schemas.RAW_ARTICLE)).collect()}
+    assert got == want and len(want) > 1000
+
+
+def test_tags_within_reach_of_a_bound(spark):
+    rows = spark.createDataFrame([(list("abcdefghij"), b) for b in (0.0, 2.9, 10.0, 10.1, 50.0, 60.1)], "tags array<string>, bound double")
+    got = [r[0] for r in rows.select(backfill.tags_within_reach(F.col("tags"), F.col("bound"))).collect()]
+    assert got == [10, 10, 10, 9, 6, 4]
+
+
 def test_approx_similar_articles_recall(spark, sf_small):
     raw = spark.read.schema(schemas.RAW_ARTICLE).parquet(f"{sf_small}/articles.parquet")
     found = {(r.left_id, r.right_id): r.score
