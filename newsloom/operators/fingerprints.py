@@ -131,14 +131,18 @@ def _checkpointed(prints: DataFrame) -> DataFrame:
 
 
 def near_values(values: DataFrame, max_distance: int) -> DataFrame:
-    """``(fp_l, fp_r, distance)``: distinct values of ``fp`` at most ``max_distance`` bits apart."""
+    """``(fp_l, fp_r, distance)``: distinct values of ``fp`` at most ``max_distance`` bits apart.
+
+    Both sides hold a row for each key, which size estimates don't count, so the
+    join asks for a shuffle: left to itself, Spark may broadcast millions of rows.
+    """
     masks = block_masks(max_distance)
     keyed = values.select("fp", F.posexplode(F.array(*[
         F.col("fp").bitwiseAND(F.lit(m).cast("bigint")) for m in masks])).alias("key", "value"))
     left = keyed.select(F.col("fp").alias("fp_l"), "key", "value")
     right = keyed.select(F.col("fp").alias("fp_r"), "key", "value")
     xor = F.col("fp_l").bitwiseXOR(F.col("fp_r"))
-    return (left.join(right, ["key", "value"])
+    return (left.join(right.hint("merge"), ["key", "value"])
             .where(F.col("fp_l") < F.col("fp_r"))
             .where(F.col("key") == first_matching_key(xor, masks))
             .select("fp_l", "fp_r", bit_distance(F.col("fp_l"), F.col("fp_r")).alias("distance"))
