@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from newsloom.operators import fingerprints
+import random
+
+from newsloom.operators import excerpts, fingerprints
 
 
 def _plan(df) -> str:
@@ -15,3 +17,13 @@ def test_lookup_keys_of_fingerprints_are_shuffled(spark):
     assert "BroadcastHashJoin" not in _plan(near)
     brute = {(a << 40, b << 40) for a in range(50) for b in range(a + 1, 50) if (a ^ b).bit_count() <= 3}
     assert {(r.fp_l, r.fp_r) for r in near.collect()} == brute
+
+
+def test_passages_are_shuffled(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+    docs = spark.createDataFrame([("full", " ".join(words)), ("short", " ".join(words[:30])),
+                                  ("other", " ".join(reversed(words)))], "id string, content string")
+    found = excerpts.shortened_copies(docs)
+    assert "BroadcastHashJoin" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("short", "full", 1.0)]
