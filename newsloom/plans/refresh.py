@@ -1,6 +1,6 @@
 """The whole batch run: store lists, back-date duplicates, publish messages.
 
-The pruned pairs are the one shared intermediate of both branches. They are
+The pairs that lists and demotions come from are the one shared intermediate. They are
 written once to the run folder (a reliable copy that also cuts the lineage),
 and the recommendation and demotion branches read them from there.
 """
@@ -58,7 +58,7 @@ def find_changes(raw: DataFrame, work_path: str, as_of_ms: int,
     # branches of this run only.
     inputs.corpus = inputs.corpus.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(plan.pruned_pairs(inputs, with_lengths=True), f"{work_path}/pruned_pairs")
+        write_table(plan.wanted_pairs(inputs, duplicates=True), f"{work_path}/pruned_pairs")
         pruned = spark.read.parquet(f"{work_path}/pruned_pairs")
         lists = plan.recommendation_lists(inputs, plan.recommend(inputs, pruned))
         losers = plan.duplicate_losers(inputs, pruned)
