@@ -10,13 +10,14 @@ Scale notes:
   the time bounds reach the Parquet scan (row-group skipping). Anchors use
   the tighter 35-minute bound and are scanned separately.
 * Only ids, tags and two flags travel through the tag join, which scores a
-  pair where it is found; at most k pairs per anchor leave each task.
+  pair where it is found. Lists and demotions ask it for the pairs that they
+  need, so the others, which grow with the square of the store, are never made.
 * Content is reduced to a length and looked up only for near-duplicate pairs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from newsloom.config import DEFAULTS, RecommendParams
 from newsloom.functions.articles import utf16_length
+from newsloom.functions.overlaps import Wanted
 from newsloom.operators import duplicates, filters, ranking, similarity, store
 from newsloom.sources.readers import to_article_view
 
@@ -64,20 +66,35 @@ def prepare(raw_store: DataFrame, as_of_ms: int, params: RecommendParams = DEFAU
     return RunInputs(finish(rows), finish(anchor_rows), view, as_of_ms, params)
 
 
-def scored_pairs(inputs: RunInputs, with_lengths: bool = False) -> DataFrame:
+def scored_pairs(inputs: RunInputs, with_lengths: bool = False, wanted: Wanted | None = None) -> DataFrame:
     """``(anchor_id, candidate_id, score, anchor_blocked, candidate_blocked)``
     for every anchor-corpus pair sharing a tag (self and reserved ids included).
 
     With ``with_lengths`` the content lengths of both sides ride along as
     ``anchor_len`` and ``candidate_len``, so demotion needs no further join;
-    without it the article bodies are not read at all.
+    without it the article bodies are not read at all. ``wanted`` leaves out
+    the pairs that the caller has no use for.
     """
     carry_a, carry_c = [("blocked", "anchor_blocked")], [("blocked", "candidate_blocked")]
     if with_lengths:
         carry_a.append(("length", "anchor_len"))
         carry_c.append(("length", "candidate_len"))
     return similarity.tag_similarity_join(inputs.anchors, inputs.corpus, inputs.params,
-                                          carry_anchor=carry_a, carry_candidate=carry_c)
+                                          carry_anchor=carry_a, carry_candidate=carry_c, wanted=wanted)
+
+
+def wanted_pairs(inputs: RunInputs, lists: bool = True, duplicates: bool = False) -> DataFrame:
+    """The pruned pairs that recommendation lists or demotions can come from.
+
+    Each anchor's best pairs are chosen among those that may be recommended,
+    so articles with reserved ids are left out before they are scored.
+    """
+    p = inputs.params
+    named = [side.where(~F.col("id").startswith(p.reserved_prefix)) for side in (inputs.corpus, inputs.anchors)]
+    band = {"best": p.top_k, "lo": p.band_lo, "hi": p.band_hi} if lists else {}
+    pairs = scored_pairs(replace(inputs, corpus=named[0], anchors=named[1]), with_lengths=duplicates,
+                         wanted=Wanted(**band, above=p.duplicate_above if duplicates else None))
+    return pruned_pairs(inputs, pairs)
 
 
 def pruned_pairs(inputs: RunInputs, pairs: DataFrame | None = None,
@@ -96,7 +113,7 @@ def recommendable_pairs(inputs: RunInputs, pruned: DataFrame | None = None) -> D
 
 def top_pairs(inputs: RunInputs, pruned: DataFrame | None = None) -> DataFrame:
     """``(anchor_id, rank, candidate_id, score)``: each anchor's k best pairs."""
-    band = recommendable_pairs(inputs, pruned)
+    band = recommendable_pairs(inputs, wanted_pairs(inputs) if pruned is None else pruned)
     top = ranking.top_candidates(band.select("anchor_id", "candidate_id", "score"),
                                  inputs.params.top_k)
     return top.select("anchor_id", "rank", "candidate_id", "score")
@@ -127,7 +144,7 @@ def with_content_lengths(pruned: DataFrame) -> DataFrame:
 
 def duplicate_pairs(inputs: RunInputs, pruned: DataFrame | None = None) -> DataFrame:
     """Near-duplicate pairs with both content lengths and the losing side."""
-    pruned = pruned_pairs(inputs, with_lengths=True) if pruned is None else pruned
+    pruned = wanted_pairs(inputs, lists=False, duplicates=True) if pruned is None else pruned
     above = pruned.where(F.col("score") > F.lit(inputs.params.duplicate_above))
     return duplicates.duplicate_pairs(with_content_lengths(above),
                                       inputs.params.duplicate_above)
@@ -162,24 +179,24 @@ def pair_branch_counts(inputs: RunInputs, pruned: DataFrame | None = None) -> Da
                        ["n_low", "n_band", "n_mid", "n_dup", "n_blocked"]])
 
 
-def run_report(inputs: RunInputs, pairs: DataFrame) -> DataFrame:
+def run_report(inputs: RunInputs, pairs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(metric, value)``: the counts of one run.
 
-    ``pairs`` are its scored pairs with lengths, best read from a written
-    table: one pass counts them by rule, one each finds items and losers.
+    ``pairs`` are all its scored pairs, which one pass counts by rule. Items
+    and losers come from ``wanted``, see :func:`wanted_pairs`, best read from a
+    written table.
     """
     p = inputs.params
     pruned = (F.col("anchor_id") != F.col("candidate_id")) & ~F.col("anchor_id").startswith(p.reserved_prefix) \
         & ~F.col("candidate_id").startswith(p.reserved_prefix)
     band = pruned & F.col("score").between(F.lit(p.band_lo), F.lit(p.band_hi))
-    kept_pairs = pruned_pairs(inputs, pairs)
     counts = [
         (inputs.corpus, {"corpus": F.count(F.lit(1))}),
         (inputs.anchors, {"anchors": F.count(F.lit(1))}),
         (pairs, {"pairs": F.count(F.lit(1)), "pruned": F.count_if(pruned), "band": F.count_if(band),
                  "blocked": F.count_if(band & (F.col("anchor_blocked") | F.col("candidate_blocked")))}),
-        (recommend(inputs, kept_pairs), {"items": F.count(F.lit(1)), "lists": F.count_if(F.col("rank") == 1)}),
-        (duplicate_losers(inputs, kept_pairs), {"losers": F.count(F.lit(1))}),
+        (recommend(inputs, wanted), {"items": F.count(F.lit(1)), "lists": F.count_if(F.col("rank") == 1)}),
+        (duplicate_losers(inputs, wanted), {"losers": F.count(F.lit(1))}),
     ]
     rows = [frame.agg(*[value.alias(name) for name, value in metrics.items()])
             .unpivot([], list(metrics), "metric", "value") for frame, metrics in counts]
