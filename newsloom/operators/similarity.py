@@ -1,8 +1,8 @@
 """Tag-overlap scoring of anchors against the corpus.
 
-A positive score needs a shared tag, so the all-pairs comparison is written as
-an equi-join on the exploded tag: exact, and linear in the pairs that actually
-share a tag instead of anchors x corpus.
+A positive score needs a shared tag, so only articles that share one are
+compared. Blocks of anchors and articles meet in groups that count shared tags;
+joins with further conditions are equi-joins on the exploded tag. Both are exact.
 """
 
 from __future__ import annotations
