@@ -1,23 +1,32 @@
 """Term counts, SimHash fingerprints and near-duplicate search by bit distance.
 
 The pipeline is term_counts -> (remove_stop_words) -> token hashes ->
-simhash_fingerprints -> hamming_join. Near-duplicate search is an equi-join on
-masked fingerprints (pigeonhole: values within d bits agree on all blocks of
-at least one mask), followed by an exact distance test.
+simhash_fingerprints -> hamming_join. Near-duplicate search brings equal masked
+fingerprints together (pigeonhole: values within d bits agree on all blocks of
+at least one mask), and an exact distance test in numpy follows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.hashing import band_layout, band_values, bit_distance, token_hash
+from newsloom.functions.hashing import band_layout, band_values, token_hash
+from newsloom.functions.neighbours import joined, near_rows
 from newsloom.functions.simhash import fingerprint_batches
 from newsloom.session import shared_dir
 
+#: Rows that meet in one group of the near-duplicate search, and the fewest worth a group.
+GROUP_ROWS, LEAST_ROWS = 100_000, 5_000
+#: Slots of a group by which rows are counted, and the most rows of a slot that are compared in one task.
+SLOTS, PART_ROWS = 64, 4_000
+
 # Word tokens are the maximal runs of Unicode letters, so the text is split on
 # maximal runs of anything else (digits, punctuation, emoji, spaces).
 TOKEN_SEPARATOR = "[^\\p{L}]+"
@@ -112,13 +121,6 @@ def block_masks(max_distance: int) -> list[int]:
     return masks
 
 
-def first_matching_key(xor: F.Column, masks: list[int]) -> F.Column:
-    """Index of the first key on which two values agree, given their XOR."""
-    checks = [F.when(xor.bitwiseAND(F.lit(m).cast("bigint")) == 0, F.lit(i))
-              for i, m in enumerate(masks)]
-    return F.least(*checks) if len(checks) > 1 else checks[0]
-
-
 def _checkpointed(prints: DataFrame) -> DataFrame:
     """``(id, fp)`` of the non-null fingerprints, checkpointed.
 
@@ -130,48 +132,101 @@ def _checkpointed(prints: DataFrame) -> DataFrame:
             .select("id", F.col("fingerprint").alias("fp")).checkpoint(eager=True))
 
 
+def on_keys(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each row of ``prints`` once for every lookup key, with ``key`` and ``value``, its ``fp`` under the key's mask."""
+    return prints.select("*", F.posexplode(F.array(*[
+        F.col("fp").bitwiseAND(F.lit(mask).cast("bigint")) for mask in block_masks(max_distance)])).alias("key", "value"))
+
+
+def meet_on_keys(keyed: DataFrame, compare: Callable[[pa.Table, bool], Iterator[pa.Table]],
+                 schema: str, part_rows: int = PART_ROWS) -> DataFrame:
+    """What ``compare`` makes of groups in which all rows with the same ``key`` and ``value`` meet.
+
+    ``keyed`` comes from :func:`on_keys` and is read three times. Where more than
+    ``part_rows`` rows may agree, they are cut into parts, and each two parts meet
+    in a group of their own, so no task grows with a frequent value. Rows get
+    their ``part``, and ``compare`` is told whether only pairs from different
+    parts count.
+    """
+    spark, count = keyed.sparkSession, keyed.count()
+    # A small table is still cut into enough groups to use every core.
+    groups = max(-(-count // GROUP_ROWS), min(spark.sparkContext.defaultParallelism, count // LEAST_ROWS), 1)
+    kept = [name for name in keyed.columns if name != "value"]
+    slotted = keyed.withColumn("slot", F.pmod(F.xxhash64("key", "value"), F.lit(groups * SLOTS)).cast("int"))
+    large = [(row["slot"], -(-row["count"] // part_rows)) for row in
+             slotted.groupBy("slot").count().where(F.col("count") > part_rows).collect()]
+    if large:
+        slotted = slotted.join(F.broadcast(spark.createDataFrame(large, "slot int, parts int")), "slot", "left")
+    else:
+        slotted = slotted.withColumn("parts", F.lit(None).cast("int"))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = (slotted.withColumn("part", F.pmod(F.xxhash64("id", "fp"), parts).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select(*kept, "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                     F.when(F.col("parts").isNull(), F.col("slot") % groups).otherwise(F.col("slot") + groups).alias("group")))
+
+    def met(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in compare(pa.Table.from_batches(batches).combine_chunks(), group[1] != group[2]):
+            yield from found.combine_chunks().to_batches()
+
+    keys = ["group", "low", "high"]
+    groups += sum(n * (n + 1) // 2 for _, n in large)
+    return dealt.repartition(groups, *keys).groupBy(*keys).applyInArrow(met, schema)
+
+
+def _near_pairs(prints: DataFrame, max_distance: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """``(id_l, id_r, distance)``: every two rows of ``(id, fp)`` at most ``max_distance`` bits apart, once."""
+    masks = block_masks(max_distance)
+
+    def compare(rows: pa.Table, across: bool) -> Iterator[pa.Table]:
+        part, ids = rows["part"].to_numpy(), rows["id"].combine_chunks()
+        for left, right, distance in near_rows(rows["fp"].to_numpy(), rows["key"].to_numpy(), masks, max_distance):
+            if across:
+                kept = part[left] != part[right]
+                left, right, distance = left[kept], right[kept], distance[kept]
+            yield pa.table([ids.take(pa.array(left)), ids.take(pa.array(right)), distance], ["id_l", "id_r", "distance"])
+
+    kind = dict(prints.dtypes)["id"]
+    return meet_on_keys(on_keys(prints, max_distance), compare, f"id_l {kind}, id_r {kind}, distance int", part_rows)
+
+
 def near_values(values: DataFrame, max_distance: int) -> DataFrame:
-    """``(fp_l, fp_r, distance)``: distinct values of ``fp`` at most ``max_distance`` bits apart.
+    """``(fp_l, fp_r, distance)``: distinct values of ``fp`` at most ``max_distance`` bits apart, the smaller first."""
+    pairs = _near_pairs(values.select(F.col("fp").alias("id"), "fp"), max_distance)
+    return pairs.select(F.least("id_l", "id_r").alias("fp_l"), F.greatest("id_l", "id_r").alias("fp_r"), "distance")
+
 
-    Both sides hold a row for each key, which size estimates don't count, so the
-    join asks for a shuffle: left to itself, Spark may broadcast millions of rows.
+def near_links(values: DataFrame, max_distance: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """``(left_id, right_id)``: links that join the same values of ``fp`` as all pairs of :func:`near_values`.
+
+    The pairs grow with the square of the values, these links don't: each
+    group links a value only with the smallest that it reaches there.
     """
     masks = block_masks(max_distance)
-    keyed = values.select("fp", F.posexplode(F.array(*[
-        F.col("fp").bitwiseAND(F.lit(m).cast("bigint")) for m in masks])).alias("key", "value"))
-    left = keyed.select(F.col("fp").alias("fp_l"), "key", "value")
-    right = keyed.select(F.col("fp").alias("fp_r"), "key", "value")
-    xor = F.col("fp_l").bitwiseXOR(F.col("fp_r"))
-    return (left.join(right.hint("merge"), ["key", "value"])
-            .where(F.col("fp_l") < F.col("fp_r"))
-            .where(F.col("key") == first_matching_key(xor, masks))
-            .select("fp_l", "fp_r", bit_distance(F.col("fp_l"), F.col("fp_r")).alias("distance"))
-            .where(F.col("distance") <= max_distance))
-
-
-def hamming_join(prints: DataFrame, max_distance: int = 3) -> DataFrame:
+
+    def compare(rows: pa.Table, across: bool) -> Iterator[pa.Table]:
+        prints = rows["fp"].to_numpy()
+        distinct, node = np.unique(prints, return_inverse=True)
+        near = near_rows(prints, rows["key"].to_numpy(), masks, max_distance, once=False)
+        root = joined(((node[left], node[right]) for left, right, _ in near), len(distinct))
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        yield pa.table([distinct[root[linked]], distinct[linked]], ["left_id", "right_id"])
+
+    keyed = on_keys(values.select(F.col("fp").alias("id"), "fp"), max_distance)
+    return meet_on_keys(keyed, compare, "left_id long, right_id long", part_rows).distinct()
+
+
+def hamming_join(prints: DataFrame, max_distance: int = 3, part_rows: int = PART_ROWS) -> DataFrame:
     """Every unordered pair of ids whose fingerprints differ in at most
     ``max_distance`` bits, as ``(left_id, right_id, distance)``, left < right.
 
-    Equal fingerprints are paired directly on the value. Distinct values are
-    joined on (key, masked value) for the keys of :func:`block_masks`, once
-    per value however many ids share it; a pair is kept only from the first
-    key on which it agrees, so no ``distinct`` shuffle is needed afterwards.
+    The ids travel to the groups in which fingerprints meet, so a pair is
+    complete where it is found and is never shuffled. It is kept only from the
+    first key on which it agrees.
     """
-    p = _checkpointed(prints)
-    near = near_values(p.select("fp").distinct(), max_distance)
-    ids_l = p.select(F.col("id").alias("id_l"), F.col("fp").alias("fp_l"))
-    ids_r = p.select(F.col("id").alias("id_r"), F.col("fp").alias("fp_r"))
-    across = near.join(ids_l, "fp_l").join(ids_r, "fp_r").select(
-        F.least("id_l", "id_r").alias("left_id"), F.greatest("id_l", "id_r").alias("right_id"),
-        "distance")
-    shared = p.groupBy("fp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("fp")
-    repeated = p.join(shared, "fp", "left_semi")
-    same = (repeated.select(F.col("id").alias("left_id"), "fp")
-            .join(repeated.select(F.col("id").alias("right_id"), "fp"), "fp")
-            .where(F.col("left_id") < F.col("right_id"))
-            .select("left_id", "right_id", F.lit(0).alias("distance")))
-    return across.unionByName(same)
+    pairs = _near_pairs(_checkpointed(prints), max_distance, part_rows).select(
+        F.least("id_l", "id_r").alias("left_id"), F.greatest("id_l", "id_r").alias("right_id"), "distance")
+    return pairs.where((F.col("distance") > 0) | (F.col("left_id") < F.col("right_id")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -215,9 +270,7 @@ def duplicate_clusters(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     smallest id of the cluster.
     """
     p = _checkpointed(prints)
-    links = near_values(p.select("fp").distinct(), max_distance).select(
-        F.col("fp_l").alias("left_id"), F.col("fp_r").alias("right_id"))
-    groups = connected_components(links).select(F.col("id").alias("fp"), F.col("cluster_id").alias("group"))
+    groups = connected_components(near_links(p.select("fp").distinct(), max_distance)).select(F.col("id").alias("fp"), F.col("cluster_id").alias("group"))
     members = p.join(groups, "fp", "left").select("id", F.coalesce("group", "fp").alias("group"))
     clusters = members.groupBy("group").agg(
         F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)

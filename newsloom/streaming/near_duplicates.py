@@ -2,19 +2,26 @@
 
 Seen fingerprints (the content SimHash under the masks of the Hamming join's
 lookup keys) are kept in a log looked up by (key, masked value): the store's
-articles first, then each batch's first deliveries. Each batch joins its new
+articles first, then each batch's first deliveries. Each batch compares its new
 fingerprints with those parts of the log that its own keys fall into, and with
-its own earlier arrivals, and keeps pairs within three bits. Matches therefore
-never depend on batch boundaries.
+its own earlier arrivals, and keeps pairs within three bits. A match is complete
+where it is found, so matches aren't shuffled, and they never depend on batch
+boundaries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.hashing import bit_distance
+from newsloom.functions.neighbours import near_rows
 from newsloom.operators import fingerprints, store
+from newsloom.operators.sizes import broadcast_if_small
 from newsloom.sources.readers import read_raw_articles
 from newsloom.streaming import state
 from newsloom.streaming.keyed_log import PART_ROWS, KeyedLog
@@ -26,11 +33,31 @@ _STORE_BATCH = -1
 
 def _banded(prints: DataFrame, max_distance: int) -> DataFrame:
     """One index row per (article, key): the fingerprint under each key mask."""
+    keyed = fingerprints.on_keys(prints.select("id", "first_offset", F.col("fingerprint").alias("fp")), max_distance)
+    return keyed.withColumnRenamed("key", "band")
+
+
+def _matches(seen: DataFrame, max_distance: int) -> DataFrame:
+    """``(arrival_id, match_id, distance, twice)``: each ``new`` row of the index with the near ones before it."""
     masks = fingerprints.block_masks(max_distance)
-    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")) for m in masks])
-    return prints.select("id", "first_offset", F.col("fingerprint").alias("fp"),
-                         F.posexplode(keys).alias("band", "value")) \
-        .withColumn("band", F.col("band").cast("int"))
+
+    def compare(rows: pa.Table, across: bool) -> Iterator[pa.Table]:
+        new, twice, part = (rows[name].to_numpy() for name in ("new", "twice", "part"))
+        # Stored articles come before all arrivals.
+        at = pc.fill_null(rows["first_offset"], np.iinfo(np.int64).min).to_numpy()
+        ids = rows["id"].combine_chunks()
+        for a, m, distance in near_rows(rows["fp"].to_numpy(), rows["key"].to_numpy(), masks, max_distance, new):
+            later = (at[a] < at[m]) & new[m]
+            a, m = np.where(later, m, a), np.where(later, a, m)
+            kept = at[m] < at[a]
+            if across:
+                kept &= part[a] != part[m]
+            a, m = a[kept], m[kept]
+            yield pa.table([ids.take(pa.array(a)), ids.take(pa.array(m)), distance[kept], twice[m]],
+                           ["arrival_id", "match_id", "distance", "twice"])
+
+    found = fingerprints.meet_on_keys(seen.withColumnRenamed("band", "key"), compare, f"{MATCHES}, twice boolean")
+    return found.where(F.col("arrival_id") != F.col("match_id"))
 
 
 class NearDuplicateBatch:
@@ -65,22 +92,19 @@ class NearDuplicateBatch:
         self.prints.append(_banded(prints.join(self.arrived.written(spark, batch_id), "id"), d), batch_id)
         new = self.prints.written(spark, batch_id)
         index = self.prints.lookup(new, batch_id)
-        a = new.select(F.col("id").alias("arrival_id"), F.col("first_offset").alias("a_off"),
-                       F.col("fp").alias("a_fp"), "band", "value")
-        older = index.unionByName(new).select(
-            F.col("id").alias("match_id"), F.col("first_offset").alias("m_off"),
-            F.col("fp").alias("m_fp"), "band", "value")
-        xor = F.col("a_fp").bitwiseXOR(F.col("m_fp"))
-        matches = (a.join(older, ["band", "value"])
-                   .where(F.col("arrival_id") != F.col("match_id"))
-                   .where(F.col("m_off").isNull() | (F.col("m_off") < F.col("a_off")))
-                   .where(F.col("band") == fingerprints.first_matching_key(
-                       xor, fingerprints.block_masks(d)))
-                   .select("arrival_id", "match_id",
-                           bit_distance(F.col("a_fp"), F.col("m_fp")).alias("distance"))
-                   .where(F.col("distance") <= d)
-                   # An id in both store and feed is indexed with either text.
-                   .groupBy("arrival_id", "match_id").agg(F.min("distance").alias("distance")))
+        seen = index.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+        # An id in both store and feed is indexed with either text; only its matches can repeat.
+        stored = F.col("first_offset").isNull()
+        both = seen.where(stored).select("id").join(seen.where(~stored).select("id").distinct(), "id", "left_semi")
+        state.write_batch(both.distinct(), f"{w}/in_both", batch_id)
+        both = state.read_state(spark, f"{w}/in_both", "id string").where(F.col("batch") == batch_id)
+        if both.isEmpty():
+            matches = _matches(seen.withColumn("twice", F.lit(False)), d).drop("twice")
+        else:
+            marked = broadcast_if_small(both.select("id", F.lit(True).alias("twice")))
+            found = _matches(seen.join(marked, "id", "left").withColumn("twice", F.col("twice").isNotNull()), d)
+            matches = found.where(~F.col("twice")).drop("twice").unionByName(
+                found.where("twice").groupBy("arrival_id", "match_id").agg(F.min("distance").alias("distance")))
         state.write_batch(matches, f"{w}/matches", batch_id)
 
 
